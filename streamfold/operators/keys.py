@@ -1,0 +1,18 @@
+"""Joining on keys that may be null."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``cols`` where null matches null; keeps the left copies."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c)
+                             for c in right.columns])
+    cond = reduce(lambda a, b: a & b,
+                  [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols])
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
