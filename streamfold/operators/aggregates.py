@@ -59,7 +59,7 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], out: str,
     base = totals.select(*keys, bucket,
                          F.coalesce(F.sum("_bucket_total").over(w_k), F.lit(0)).alias("_base"))
     w_in = Window.partitionBy(*keys, bucket).orderBy(*order_cols).rowsBetween(*frame)
-    inner = with_w.withColumn("_run", F.sum("_w").over(w_in))
+    inner = with_w.withColumn("_in_bucket", F.sum("_w").over(w_in))
     return (inner.join(base, [*keys, bucket], "inner")
-            .withColumn(out, F.col("_base") + F.col("_run"))
-            .drop("_w", "_run", "_base"))
+            .withColumn(out, F.col("_base") + F.col("_in_bucket"))
+            .drop("_w", "_in_bucket", "_base"))

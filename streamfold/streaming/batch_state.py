@@ -1,0 +1,121 @@
+"""Per-record stateful stream operators built from micro-batches.
+
+Each micro-batch is processed by the batch operators (bucketed running sums
+and as-of joins, all inside the JVM), seeded with the state left by the
+previous batch.  That state is a keyed table stored as numbered versions
+(``StoredTable``) next to the query's checkpoint.  Batch ``k`` reads the
+newest version below ``k`` and writes version ``k`` and output folder
+``k``; a replayed batch overwrites both with the same rows, so results are
+exactly-once.  No key is ever collected into one task: a hot key's rows are
+split by time bucket as in batch.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streamfold.operators.aggregates import running_sum
+from streamfold.operators.joins import asof_join
+from streamfold.operators.tables import latest_per_key, time_bucket
+from streamfold.streaming.stored_table import StoredTable, write_once
+
+# Stored state is replayed ahead of every record of the next batch.
+STATE_TIME = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+RUN_BUCKET_MS = 600_000
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    """Output folder of one micro-batch (not a ``key=value`` name, so no partition column)."""
+    return f"{path.rstrip('/')}/batch-{batch_id:010d}"
+
+
+def running_sum_batches(keys: list[str], order_cols: list[str], weight: str, out: str,
+                        out_cols: list[str], out_path: str, totals: StoredTable,
+                        bucket_ms: int | None = RUN_BUCKET_MS):
+    """A ``foreachBatch`` function emitting each row's running sum per key.
+
+    ``totals`` holds ``keys + [total]``.  Rows of a batch are summed in
+    ``order_cols`` order on top of the stored totals.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        prev = totals.read(before=batch_id)
+        bucket = None
+        if bucket_ms:
+            rows_b = rows.withColumn("_b", time_bucket("ts", bucket_ms))
+            bucket = "_b"
+        else:
+            rows_b = rows
+        run = running_sum(rows_b, keys, order_cols, "_run", weight=F.col(weight), bucket=bucket)
+        result = (run.join(prev, keys, "left")
+                  .withColumn(out, F.coalesce(F.col("total"), F.lit(0)) + F.col("_run"))
+                  .select(*out_cols, out))
+        write_once(result, batch_path(out_path, batch_id))
+        sums = rows.groupBy(*keys).agg(F.sum(F.col(weight).cast("bigint")).alias("_bt"))
+        new = (prev.join(sums, keys, "full_outer")
+               .select(*keys, (F.coalesce("total", F.lit(0)) + F.coalesce("_bt", F.lit(0)))
+                       .alias("total")))
+        totals.write(batch_id, new, keys)
+        rows.unpersist()
+    return step
+
+
+def asof_join_batches(event_cols: list[str], payload_cols: list[str], out_path: str,
+                      state: StoredTable, select=None):
+    """A ``foreachBatch`` function joining events to a changing keyed table.
+
+    The batch holds table rows (``_side`` 0: ``_k, ts, partition, offset,
+    _deleted`` and ``_p_<col>`` payload) and event rows (``_side`` 1: ``_k``
+    plus ``event_cols``).  Events see the stored table as left by earlier
+    batches, then this batch's changes in record order (a change of the
+    same instant counts).  ``state`` holds ``key, present`` and the payload.
+    ``select`` may turn the joined rows into the stored output.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        prev = state.read(before=batch_id)
+        init = prev.select(
+            F.col("key").alias("_k"), F.lit(STATE_TIME).cast("timestamp").alias("ts"),
+            F.lit(-1).cast("int").alias("partition"), F.lit(-1).cast("bigint").alias("offset"),
+            (~F.col("present")).alias("_deleted"),
+            *[F.col(c).alias(f"_p_{c}") for c in payload_cols])
+        changes = rows.where(F.col("_side") == 0).select(
+            "_k", "ts", "partition", "offset", "_deleted", *[f"_p_{c}" for c in payload_cols])
+        table = init.unionByName(changes)
+        events = rows.where(F.col("_side") == 1).select(F.col("_k").alias("_ek"), *event_cols)
+        joined = asof_join(events, table.withColumnRenamed("_deleted", "deleted"), "_ek",
+                           [f"_p_{c}" for c in payload_cols], table_key="_k")
+        joined = joined.select(*event_cols, "matched",
+                               *[F.col(f"_p_{c}").alias(c) for c in payload_cols])
+        if select is not None:
+            joined = select(joined)
+        write_once(joined, batch_path(out_path, batch_id))
+        last = latest_per_key(table, ["_k"], ["_deleted", *[f"_p_{c}" for c in payload_cols]])
+        new = last.select(F.col("_k").alias("key"), (~F.col("_deleted")).alias("present"),
+                          *[F.col(f"_p_{c}").alias(c) for c in payload_cols])
+        state.write(batch_id, new, ["key"])
+        rows.unpersist()
+    return step
+
+
+def tag_sides(events: DataFrame, table: DataFrame, event_key: str, table_key: str,
+              payload_cols: list[str], deleted_col: str = "deleted") -> DataFrame:
+    """Union an event stream and a changelog stream into the shape ``asof_join_batches`` reads."""
+    ev_cols = events.columns
+    ev_types = {c: events.schema[c].dataType for c in ev_cols}
+    p_types = {c: table.schema[c].dataType for c in payload_cols}
+    ev = events.select(
+        F.col(event_key).alias("_k"), F.lit(1).alias("_side"), F.lit(False).alias("_deleted"),
+        *[F.lit(None).cast(t).alias(f"_p_{c}") for c, t in p_types.items()],
+        *[F.col(c) for c in ev_cols])
+    tab = table.select(
+        F.col(table_key).alias("_k"), F.lit(0).alias("_side"),
+        F.col(deleted_col).alias("_deleted"),
+        *[F.col(c).alias(f"_p_{c}") for c in payload_cols],
+        *[(F.col(c) if c in ("ts", "partition", "offset") else F.lit(None).cast(t)).alias(c)
+          for c, t in ev_types.items()])
+    return ev.unionByName(tab)

@@ -1,0 +1,93 @@
+"""A keyed table kept as numbered versions, merged into by streaming batches.
+
+Each merge reads the newest complete version below its batch id, applies the
+batch's upserts and deletes, and writes version ``batch id``.  Re-running a
+batch after a failure rewrites the same version from the same input, so
+merges are idempotent and readers only ever see complete versions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_PREFIX = "v="
+
+
+def has_success_marker(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write left its ``_SUCCESS`` marker in ``path``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    A micro-batch replayed after a failure has the same input and so the
+    same output; keeping the first completed write means stream readers of
+    the folder never see a batch twice.
+    """
+    if not has_success_marker(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+
+
+class StoredTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        """Complete versions (those with a success marker), ascending."""
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(_PREFIX) and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(_PREFIX):]))
+        return sorted(found)
+
+    def _version_path(self, v: int) -> str:
+        return f"{self.path}/{_PREFIX}{v:012d}"
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest complete version (below ``before`` if given); empty if none."""
+        vs = [v for v in self.versions() if before is None or v < before]
+        if not vs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version_path(vs[-1]))
+
+    def write(self, batch_id: int, df: DataFrame, keys: list[str] | None = None) -> None:
+        """Write ``df`` as version ``batch_id`` (replacing a partial earlier attempt)."""
+        out = df.select(*self.schema.fieldNames())
+        if keys:
+            out = out.repartition(*keys)
+        write_once(out, self._version_path(batch_id))
+
+    def merge(self, batch_id: int, changes: DataFrame, keys: list[str], deleted_col: str) -> None:
+        """Write version ``batch_id``: the previous version with ``changes`` applied.
+
+        ``changes`` holds at most one row per key: its final state in the
+        batch, with ``deleted_col`` true for a delete.
+        """
+        cols = self.schema.fieldNames()
+        values = [c for c in cols if c not in keys]
+        prev = self.read(before=batch_id)
+        upd = changes.select(*keys, F.col(deleted_col).alias("_deleted"),
+                             *[F.col(c).alias(f"_new_{c}") for c in values])
+        merged = prev.join(upd, keys, "full_outer")
+        changed = F.col("_deleted").isNotNull()
+        out = (merged.where(~changed | ~F.col("_deleted"))
+               .select(*keys, *[F.when(changed, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+                                for c in values]))
+        self.write(batch_id, out, keys)
