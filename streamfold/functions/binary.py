@@ -35,3 +35,19 @@ def window_label(key: str | Column, start_ms: str | Column, end_ms: str | Column
     return F.concat(F.lit("["), _col(key), F.lit("@"),
                     _col(start_ms).cast("string"), F.lit("/"),
                     _col(end_ms).cast("string"), F.lit("]"))
+
+
+def long_from_be_bytes(b: str | Column) -> Column:
+    """8 big-endian bytes (two's complement) back to a bigint."""
+    return F.conv(F.hex(_col(b)), 16, -10).cast("bigint")
+
+
+def int_from_be_bytes(b: str | Column) -> Column:
+    """4 big-endian bytes (two's complement) back to an int."""
+    unsigned = F.conv(F.hex(_col(b)), 16, 10).cast("bigint")
+    return F.when(unsigned >= 2 ** 31, unsigned - 2 ** 32).otherwise(unsigned).cast("int")
+
+
+def utf8_text(b: str | Column) -> Column:
+    """UTF-8 bytes back to a string."""
+    return F.decode(_col(b), "UTF-8")

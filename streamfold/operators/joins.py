@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from streamfold.operators.tables import time_bucket
 
-DEFAULT_BUCKET_MS = 3_600_000
+DEFAULT_BUCKET_MS = 60_000
 
 
 def asof_join(events: DataFrame, table: DataFrame, event_key: str,

@@ -23,7 +23,7 @@ from streamfold.sources.sinks import write_records
 TEXT_TOPIC = "text_records"
 SEARCH_WORD = "lantern"
 # Running counts split a word's occurrences into buckets of this length.
-COUNT_BUCKET_MS = 600_000
+COUNT_BUCKET_MS = 60_000
 
 
 def text_lines(records: DataFrame) -> DataFrame:

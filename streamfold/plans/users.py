@@ -31,7 +31,7 @@ FEMALE = "FEMALE"
 # Region patterns of the female-views subset, with SQL LIKE meaning.
 REGION_PATTERNS = ["%_8", "%_9"]
 REGION_WINDOW_MS = 30_000
-VERSION_BUCKET_MS = 86_400_000
+VERSION_BUCKET_MS = 3_600_000
 
 
 def user_changes(records: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from streamfold.streaming.stored_table import StoredTable, write_once
 
 # Stored state is replayed ahead of every record of the next batch.
 STATE_TIME = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-RUN_BUCKET_MS = 600_000
+RUN_BUCKET_MS = 60_000
 
 
 def batch_path(path: str, batch_id: int) -> str:
