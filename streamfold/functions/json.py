@@ -25,8 +25,9 @@ JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
 }
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE")
+# Variant type names of JSON numbers: integers, then any number.
+_INTEGER_TYPE = "^(TINYINT|SMALLINT|INT|BIGINT)$"
+_NUMBER_TYPE = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse_object(value: str | Column, fields: list[str]) -> Column:
@@ -50,10 +51,7 @@ def json_type(v: Column) -> Column:
 def string_or_number(v: Column) -> Column:
     """A JSON string as stored, a number as its decimal text, anything else null."""
     t = json_type(v)
-    is_num = F.lit(False)
-    for p in _NUMBER_PREFIXES:
-        is_num = is_num | t.startswith(p)
-    return F.when((t == "STRING") | is_num, F.try_variant_get(v, "$", "string"))
+    return F.when((t == "STRING") | t.rlike(_NUMBER_TYPE), F.try_variant_get(v, "$", "string"))
 
 
 def string_only(v: Column) -> Column:
@@ -64,9 +62,7 @@ def string_only(v: Column) -> Column:
 def integer_or_digits(v: Column, allow_minus: bool = True) -> Column:
     """A JSON integer, or a string of digits (optionally signed), as bigint."""
     t = json_type(v)
-    is_int = F.lit(False)
-    for p in _INTEGER_TYPES:
-        is_int = is_int | (t == p)
+    is_int = t.rlike(_INTEGER_TYPE)
     s = F.try_variant_get(v, "$", "string")
     pattern = "^-?[0-9]+$" if allow_minus else "^[0-9]+$"
     return (F.when(is_int, F.try_variant_get(v, "$", "bigint"))

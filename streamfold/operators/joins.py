@@ -10,12 +10,13 @@ The plan never sorts a whole key in one task.  Time is cut into buckets:
 1. per (key, bucket), the last table record of the bucket (hash aggregate);
 2. per key, a running ``last`` over its buckets gives the state each bucket
    starts from (one small row per key and bucket);
-3. per (key, bucket), events and that bucket's table records are merged in
-   record order and carry the latest table state forward (a window whose
-   groups are bounded by the bucket length).
+3. per (key, bucket), the events and the bucket's table records are merged
+   in record order and carry the latest table state forward from that start
+   (a window whose groups are bounded by the bucket length).
 
-A key that holds a third of all events is therefore spread over all its
-buckets.
+Events are shuffled once, by (key, bucket); the list of event buckets and the
+final window both read that exchange.  A key that holds a third of all events
+is spread over all its buckets.  Events with a null key never match.
 """
 
 from __future__ import annotations
@@ -47,45 +48,43 @@ def asof_join(events: DataFrame, table: DataFrame, event_key: str,
     tab = table.select(F.col(table_key).alias("_k"), "ts", "partition", "offset",
                        state.alias("_state"),
                        time_bucket("ts", bucket_ms).alias("_b"))
-    keyed = events.where(F.col(event_key).isNotNull())
-    ev = keyed.select(*[F.col(c) for c in ev_cols],
-                      F.col(event_key).alias("_k"),
-                      time_bucket("ts", bucket_ms).alias("_b"))
+    ev = events.select(*[F.col(c) for c in ev_cols],
+                       F.col(event_key).alias("_k"),
+                       time_bucket("ts", bucket_ms).alias("_b"))
+    # the single shuffle of the events: events and table records by (key, bucket);
+    # both uses below read this one exchange
+    rows = (ev.withColumn("_side", F.lit(1))
+            .unionByName(tab.withColumn("_side", F.lit(0)), allowMissingColumns=True)
+            .repartition("_k", "_b"))
 
     # 1. last table state inside each (key, bucket)
     ordering = F.struct("ts", "partition", "offset")
     bucket_last = tab.groupBy("_k", "_b").agg(F.max_by("_state", ordering).alias("_last"))
-    # 2. state at the start of each bucket that has events
-    ev_buckets = ev.select("_k", "_b").distinct()
-    marks = (ev_buckets.select("_k", "_b", F.lit(None).cast(bucket_last.schema["_last"].dataType)
-                               .alias("_last"), F.lit(0).alias("_kind"))
+    # 2. state at the start of each bucket that has events: the last state of
+    #    the key's earlier buckets (one small row per key and bucket)
+    ev_buckets = rows.where(F.col("_side") == 1).select("_k", "_b").distinct()
+    state_type = bucket_last.schema["_last"].dataType
+    marks = (ev_buckets.select("_k", "_b", F.lit(None).cast(state_type).alias("_last"),
+                               F.lit(0).alias("_kind"))
              .unionByName(bucket_last.withColumn("_kind", F.lit(1))))
     w_key = (Window.partitionBy("_k").orderBy("_b", "_kind")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start_state = (marks.withColumn("_init", F.last("_last", ignorenulls=True).over(w_key))
-                   .where(F.col("_kind") == 0).select("_k", "_b", "_init"))
-    # 3. merge events with the table records of their buckets
-    tab_in = tab.join(ev_buckets, ["_k", "_b"], "left_semi")
-    merged = (ev.withColumn("_side", F.lit(1))
-              .unionByName(tab_in.withColumn("_side", F.lit(0)), allowMissingColumns=True))
+    start = (marks.withColumn("_init", F.last("_last", ignorenulls=True).over(w_key))
+             .where((F.col("_kind") == 0) & F.col("_init").isNotNull())
+             .select("_k", "_b", "_init"))
+    # 3. per (key, bucket): events and the bucket's table records in record
+    #    order (a table record of the same instant first), on top of the start
     w_in = (Window.partitionBy("_k", "_b").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    current = (merged.withColumn("_cur", F.last("_state", ignorenulls=True).over(w_in))
-               .where(F.col("_side") == 1))
-    found = (current.join(start_state, ["_k", "_b"], "left")
+    found = (rows.join(start, ["_k", "_b"], "left")
+             .withColumn("_cur", F.last("_state", ignorenulls=True).over(w_in))
+             .where(F.col("_side") == 1)
              .withColumn("_v", F.coalesce("_cur", "_init")))
     present = F.coalesce(~F.col("_v.deleted"), F.lit(False))
-    matched = found.select(
+    return found.select(
         *[F.col(c) for c in ev_cols],
         present.alias(prefix + "matched"),
         *[F.when(present, F.col("_v")[c]).alias(prefix + c) for c in payload_cols])
-    # events without a key never match
-    schema = matched.schema
-    unkeyed = events.where(F.col(event_key).isNull()).select(
-        *[F.col(c) for c in ev_cols],
-        F.lit(False).alias(prefix + "matched"),
-        *[F.lit(None).cast(schema[prefix + c].dataType).alias(prefix + c) for c in payload_cols])
-    return matched.unionByName(unkeyed)
 
 
 def lookup_join(events: DataFrame, snapshot: DataFrame, event_key: str,

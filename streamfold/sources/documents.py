@@ -19,14 +19,13 @@ def document_lines(documents: DataFrame, id_col: str = "doc_id",
     empty.  Work is per row (split and generate), so it scales with the
     table and never moves a whole document anywhere.
     """
-    pieces = F.split(F.col(text_col), LINE_BREAK, -1)
+    split = (documents.where(F.col(text_col).isNotNull())
+             .select(F.col(id_col).alias("doc_id"),
+                     F.split(F.col(text_col), LINE_BREAK, -1).alias("_pieces")))
+    pieces = F.col("_pieces")
     n = F.size(pieces)
     keep = F.when(F.element_at(pieces, -1) == "", n - 1).otherwise(n)
-    trimmed = F.slice(pieces, 1, keep)
-    return (documents
-            .where(F.col(text_col).isNotNull())
-            .select(F.col(id_col).alias("doc_id"),
-                    F.posexplode(F.when(keep > 0, trimmed)).alias("line_no", "value"))
+    return (split.select("doc_id", F.posexplode(F.slice(pieces, 1, keep)).alias("line_no", "value"))
             .select("doc_id", F.col("line_no").cast("int"), "value"))
 
 
