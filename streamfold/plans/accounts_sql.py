@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the account jobs."""
 
 from streamfold.plans.pageviews_sql import VIEWS_CTE, json_object, last_field, string_or_number
+from streamfold.plans.users_sql import CHANGES_CTE
 
 ACCOUNTS_CTE = f"""
 acc_obj AS (
@@ -72,3 +73,21 @@ SELECT partition, "offset", userid, pageid FROM last_pages
 LAST_PAGE_CANCELLATION_COUNTS_SQL = LAST_PAGE_CTE + """
 SELECT pageid, count(*) AS cancellations FROM last_pages GROUP BY pageid
 """
+
+CANCELLATIONS_BY_REGION_SQL = "WITH " + ACCOUNTS_CTE + "," + CHANGES_CTE + """,
+merged AS (
+  SELECT key AS userid, ts, 0 AS side, partition, "offset",
+         {'deleted': deleted, 'regionid': regionid, 'gender': gender} AS state
+  FROM changes
+  UNION ALL
+  SELECT userid, ts, 1 AS side, partition, "offset", NULL AS state FROM accounts WHERE cancelled),
+carried AS (
+  SELECT *, last_value(state IGNORE NULLS) OVER (
+      PARTITION BY userid ORDER BY ts, side, partition, "offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
+  FROM merged)
+SELECT CASE WHEN NOT cur.deleted THEN cur.regionid END AS regionid,
+       CASE WHEN NOT cur.deleted THEN cur.gender END AS gender,
+       count(*) AS cancellations
+FROM carried WHERE side = 1 GROUP BY ALL
+"""

@@ -19,7 +19,7 @@ from streamfold.functions.binary import int_be_bytes, utf8_bytes, window_label
 from streamfold.functions.json import (integer_or_digits, is_object, parse_object,
                                        string_or_number)
 from streamfold.operators.aggregates import running_sum, windowed_sum
-from streamfold.operators.tables import latest_per_key
+from streamfold.operators.tables import latest_per_key, time_bucket
 from streamfold.session import new_work_dir
 from streamfold.sources.records import (RECORD_COLUMNS, RECORD_ORDER, dedupe_records,
                                         read_topic, topic_path)
@@ -28,6 +28,7 @@ from streamfold.sources.sinks import write_records, write_table
 PAGEVIEW_TOPIC = "pageview_records"
 VIEW_FIELDS = ["viewtime", "userid", "pageid"]
 MINUTE_MS = 60_000
+SECOND_MS = 1_000
 FIRST_N = 3
 
 
@@ -61,13 +62,15 @@ def views_per_minute(views: DataFrame) -> DataFrame:
 def views_per_minute_changelog(views: DataFrame) -> DataFrame:
     """The running view count of the record's (page, minute) after each record.
 
-    Each group is one page in one minute, so the running window is bounded
-    by the window length whatever the page's share of traffic.
+    A busy page's minute is split into one-second buckets, so even a page
+    with a large share of all traffic is counted by many tasks.
     """
-    weighted = page_weights(views).withColumn(
-        "window_start", F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(MINUTE_MS)))
+    weighted = (page_weights(views)
+                .withColumn("window_start",
+                            F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(MINUTE_MS)))
+                .withColumn("_b", time_bucket("ts", SECOND_MS)))
     out = running_sum(weighted, ["pageid", "window_start"], RECORD_ORDER, "views",
-                      weight=F.col("weight"))
+                      weight=F.col("weight"), bucket="_b")
     return out.select("partition", "offset", "pageid", "window_start", "views")
 
 
@@ -151,58 +154,70 @@ def split_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_parse_pageviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed page views (objects only); malformed records go to the quarantine."""
     return (split_parsed(spark, base_dir).where(~F.col("quarantined"))
             .select("partition", "offset", "ts", "viewtime", "userid", "pageid"))
 
 
 def run_malformed_pageviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarantined page-view records that are not JSON objects, raw."""
     return (split_parsed(spark, base_dir).where(F.col("quarantined"))
             .select("partition", "offset", "ts", "key", "value"))
 
 
 def run_dedupe_pageview_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The page-view topic with re-landed copies removed, stored as a table."""
     records = dedupe_records(read_topic(spark, topic_path(base_dir, PAGEVIEW_TOPIC)))
     path = write_table(records, new_work_dir(spark, "pageview_records_deduped"))
     return spark.read.schema(records.schema).parquet(path)
 
 
 def run_views_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views per page per one-minute window of record time, stored as a keyed table."""
     out = views_per_minute(load_views(spark, base_dir))
     path = write_table(out, new_work_dir(spark, "views_per_minute"), ["pageid", "window_start"])
     return spark.read.schema(out.schema).parquet(path)
 
 
 def run_views_per_minute_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record with its (page, minute) window's running view count."""
     return views_per_minute_changelog(load_views(spark, base_dir))
 
 
 def run_views_per_minute_by_viewtime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views per page per minute of the payload's viewtime."""
     return views_per_minute_by_viewtime(load_views(spark, base_dir))
 
 
 def run_window_key_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-minute view counts keyed by ``[page@start/end]`` labels, written as records."""
     labels = window_key_labels(views_per_minute(load_views(spark, base_dir)))
     path = write_records(labels, new_work_dir(spark, "window_key_labels"), "label", "views")
     return spark.read.parquet(path).select(F.col("key").alias("label"), F.col("value").alias("views"))
 
 
 def run_transcode_views_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled per-minute counts as binary records (UTF-8 label, 4-byte count)."""
     recs = window_label_records(window_key_labels(views_per_minute(load_views(spark, base_dir))))
     path = write_records(recs, new_work_dir(spark, "views_per_minute_records"), "key", "value")
     return spark.read.parquet(path)
 
 
 def run_first_pageids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pageids of the first three parsing page views in record order."""
     return first_pageids(load_views(spark, base_dir))
 
 
 def run_latest_page_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's last viewed page and its time."""
     return latest_page_by_user(load_views(spark, base_dir))
 
 
 def run_views_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of page views per user."""
     return views_per_user(load_views(spark, base_dir))
 
 
 def run_repeat_page_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User and page pairs viewed more than once, with their counts."""
     return repeat_page_visits(load_views(spark, base_dir))

@@ -67,11 +67,13 @@ def _purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_profile_table_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current profile table (name to profile), deletes applied, stored."""
     current = changelog_table(_profiles(spark, base_dir))
     return store_table(spark, current, "profile_table", ["key"])
 
 
 def run_compact_profile_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile changelog compacted to its last record per key, tombstones kept."""
     return store_table(spark, compact_changelog(_profiles(spark, base_dir)),
                        "profile_changelog_compacted", ["key"])
 
@@ -93,6 +95,7 @@ def run_merge_profile_changes(spark: SparkSession, base_dir: str,
 
 
 def run_enrich_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases with the buyer's profile as it stood at purchase time, written out."""
     out = enrich_purchases(_purchases(spark, base_dir), _profiles(spark, base_dir))
     path = new_work_dir(spark, "purchases_enriched")
     write_table(out, path)
@@ -100,5 +103,6 @@ def run_enrich_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_enrich_purchases_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases with the buyer's profile from the final profile table."""
     current = changelog_table(_profiles(spark, base_dir))
     return enrich_purchases_snapshot(_purchases(spark, base_dir), current)

@@ -89,45 +89,55 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current total per lower-cased word over the text topic, stored as a keyed table."""
     return store_table(spark, count_words(_lines(spark, base_dir)), "word_count", ["word"])
 
 
 def run_word_count_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The word count's update stream: each occurrence with its word's running count."""
     return word_count_changelog(_lines(spark, base_dir))
 
 
 def run_line_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length of every line in UTF-16 code units."""
     return line_lengths(_lines(spark, base_dir))
 
 
 def run_words_per_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of tokens on every lower-cased line."""
     return words_per_line(_lines(spark, base_dir))
 
 
 def run_lines_containing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines holding the search word anywhere, ignoring case, as stored."""
     return lines_containing(_lines(spark, base_dir), SEARCH_WORD)
 
 
 def run_all_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every token of every line with its position, in original case."""
     return all_words(_lines(spark, base_dir))
 
 
 def run_latest_length_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per record key, the length of the last line sent under it."""
     return latest_length_by_key(read_topic(spark, topic_path(base_dir, TEXT_TOPIC)))
 
 
 def run_transcode_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word totals written as binary records (UTF-8 word, 8-byte count)."""
     out = word_count_records(count_words(_lines(spark, base_dir)))
     path = write_records(out, new_work_dir(spark, "word_count_records"), "key", "value")
     return spark.read.parquet(path)
 
 
 def run_word_count_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word totals over the LF-separated lines of the documents table."""
     docs = spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet").select("text")
     return count_words(split_lines_lf(docs))
 
 
 def run_ingest_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents turned into keyless text records, one per line, written to a folder."""
     docs = spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet").select("doc_id", "text")
     lines = document_lines(docs)
     path = new_work_dir(spark, "text_input")

@@ -99,9 +99,17 @@ def pageviews_regions(female: DataFrame) -> DataFrame:
 
 
 def pageviews_regions_changelog(female: DataFrame) -> DataFrame:
-    rows = female.where(F.col("regionid").isNotNull()).withColumn(
-        "window_start", F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(REGION_WINDOW_MS)))
-    counted = running_sum(rows, ["gender", "regionid", "window_start"], RECORD_ORDER, "numusers")
+    """Running count of each (gender, region, 30 s window) after each view, above one.
+
+    Windows are split into one-second buckets for the running count, so a
+    hot region's window is spread over many tasks.
+    """
+    rows = (female.where(F.col("regionid").isNotNull())
+            .withColumn("window_start", F.unix_millis("ts")
+                        - F.pmod(F.unix_millis("ts"), F.lit(REGION_WINDOW_MS)))
+            .withColumn("_b", time_bucket("ts", 1_000)))
+    counted = running_sum(rows, ["gender", "regionid", "window_start"], RECORD_ORDER, "numusers",
+                          bucket="_b")
     return (counted.where(F.col("numusers") > 1)
             .select("partition", "offset", "gender", "regionid", "window_start", "numusers"))
 
@@ -123,32 +131,38 @@ def load_pageviews_female(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_user_table_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The users changelog as versions with validity intervals, stored."""
     return store_table(spark, user_versions(load_user_changes(spark, base_dir)),
                        "user_table_versions", ["userid"])
 
 
 def run_user_table_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current typed users table, deletes applied, stored."""
     return store_table(spark, current_users(load_user_changes(spark, base_dir)),
                        "user_table", ["userid"])
 
 
 def run_compact_user_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The users changelog compacted to its last record per key, tombstones kept."""
     from streamfold.operators.tables import compact_changelog
     compacted = compact_changelog(read_topic(spark, topic_path(base_dir, USER_TOPIC)))
     return store_table(spark, compacted, "user_records_compacted", ["key"])
 
 
 def run_users_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current users counted per region and gender."""
     return users_per_region(current_users(load_user_changes(spark, base_dir)))
 
 
 def run_pageviews_female(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views by female users, enriched with region and gender as of the view, written out."""
     female = load_pageviews_female(spark, base_dir)
     path = write_table(female, new_work_dir(spark, "pageviews_female"))
     return spark.read.schema(female.schema).parquet(path)
 
 
 def run_pageviews_female_like_89(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Female-user views from regions matching %_8 or %_9, written as JSON records."""
     subset = region_like(load_pageviews_female(spark, base_dir))
     path = write_json_records(subset, new_work_dir(spark, "pageviews_enriched_r8_r9"))
     return (spark.read.parquet(path)
@@ -156,19 +170,23 @@ def run_pageviews_female_like_89(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def run_pageviews_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Female-user views per gender, region and 30-second window, counts above one."""
     return store_table(spark, pageviews_regions(load_pageviews_female(spark, base_dir)),
                        "pageviews_regions", ["gender", "regionid", "window_start"])
 
 
 def run_pageviews_regions_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running per-window region counts after each female-user view, above one."""
     return pageviews_regions_changelog(load_pageviews_female(spark, base_dir))
 
 
 def run_pageview_user_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every parsing view looked up in the final users table."""
     current = current_users(load_user_changes(spark, base_dir))
     return pageview_user_lookup(load_views(spark, base_dir), current)
 
 
 def run_pageview_user_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every parsing view joined to its user's version as of the view."""
     joined = views_asof_users(load_views(spark, base_dir), load_user_changes(spark, base_dir))
     return joined.select("partition", "offset", "ts", "userid", "pageid", *PROFILE_COLUMNS)

@@ -46,12 +46,12 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     """Keep one row per ``(partition, offset)``.
 
     Rows sharing a record id are copies of one record written twice by a
-    landing restart, equal in every column, so dropping whole-row duplicates
-    keeps exactly one row per record id.  That is a hash aggregate on the
-    row (no sort, no per-column ``first`` buffers) with a partial aggregate
-    that collapses copies before the exchange.
+    landing restart; copies are equal, so any one can be kept.  Keying on
+    the record id (rather than the whole row) lets Catalyst prune the
+    columns a job does not use down to the scan, and the partial aggregate
+    collapses copies before the exchange.
     """
-    return records.select(*RECORD_COLUMNS).distinct()
+    return records.dropDuplicates(RECORD_ID)
 
 
 def order_struct(*cols: str) -> Column:

@@ -6,8 +6,10 @@ previous batch.  That state is a keyed table stored as numbered versions
 (``StoredTable``) next to the query's checkpoint.  Batch ``k`` reads the
 newest version below ``k`` and writes version ``k`` and output folder
 ``k``; a replayed batch overwrites both with the same rows, so results are
-exactly-once.  No key is ever collected into one task: a hot key's rows are
-split by time bucket as in batch.
+exactly-once.  An empty batch (such as the one Spark runs only to advance a
+watermark) writes nothing; the next batch reads the newest version below its
+own id.  No key is ever collected into one task: a hot key's rows are split
+by time bucket as in batch.
 """
 
 from __future__ import annotations
@@ -43,6 +45,9 @@ def running_sum_batches(keys: list[str], order_cols: list[str], weight: str, out
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        if rows.isEmpty():
+            rows.unpersist()
+            return
         prev = totals.read(before=batch_id)
         bucket = None
         if bucket_ms:
@@ -77,6 +82,9 @@ def asof_join_batches(event_cols: list[str], payload_cols: list[str], out_path:
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        if rows.isEmpty():
+            rows.unpersist()
+            return
         prev = state.read(before=batch_id)
         init = prev.select(
             F.col("key").alias("_k"), F.lit(STATE_TIME).cast("timestamp").alias("ts"),

@@ -69,6 +69,8 @@ def batch_writer(path: str):
     nothing, so the output is exactly-once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         write_once(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                    batch_path(path, batch_id))
     return write

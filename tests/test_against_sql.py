@@ -36,6 +36,7 @@ BATCH = [
     (accounts.run_latest_account_value, accounts_sql.LATEST_ACCOUNT_VALUE_SQL),
     (accounts.run_last_page_before_cancellation, accounts_sql.LAST_PAGE_BEFORE_CANCELLATION_SQL),
     (accounts.run_last_page_cancellation_counts, accounts_sql.LAST_PAGE_CANCELLATION_COUNTS_SQL),
+    (accounts.run_cancellations_by_region, accounts_sql.CANCELLATIONS_BY_REGION_SQL),
     (profiles.run_profile_table_current, profiles_sql.PROFILE_TABLE_CURRENT_SQL),
     (profiles.run_compact_profile_changelog, profiles_sql.COMPACT_PROFILE_CHANGELOG_SQL),
     (profiles.run_merge_profile_changes, profiles_sql.MERGE_PROFILE_CHANGES_SQL),
