@@ -19,7 +19,7 @@ from streamfold.functions.binary import int_be_bytes, utf8_bytes, window_label
 from streamfold.functions.json import (integer_or_digits, is_object, parse_object,
                                        string_or_number)
 from streamfold.operators.aggregates import running_sum, windowed_sum
-from streamfold.operators.tables import latest_per_key, time_bucket
+from streamfold.operators.tables import latest_per_key
 from streamfold.session import new_work_dir
 from streamfold.sources.records import (RECORD_COLUMNS, RECORD_ORDER, dedupe_records,
                                         read_topic, topic_path)
@@ -28,7 +28,6 @@ from streamfold.sources.sinks import write_records, write_table
 PAGEVIEW_TOPIC = "pageview_records"
 VIEW_FIELDS = ["viewtime", "userid", "pageid"]
 MINUTE_MS = 60_000
-SECOND_MS = 1_000
 FIRST_N = 3
 
 
@@ -62,15 +61,13 @@ def views_per_minute(views: DataFrame) -> DataFrame:
 def views_per_minute_changelog(views: DataFrame) -> DataFrame:
     """The running view count of the record's (page, minute) after each record.
 
-    A busy page's minute is split into one-second buckets, so even a page
-    with a large share of all traffic is counted by many tasks.
+    Each group is one page in one minute, so the running window is bounded
+    by the window length: a busy page is already split into its minutes.
     """
-    weighted = (page_weights(views)
-                .withColumn("window_start",
-                            F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(MINUTE_MS)))
-                .withColumn("_b", time_bucket("ts", SECOND_MS)))
+    weighted = page_weights(views).withColumn(
+        "window_start", F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(MINUTE_MS)))
     out = running_sum(weighted, ["pageid", "window_start"], RECORD_ORDER, "views",
-                      weight=F.col("weight"), bucket="_b")
+                      weight=F.col("weight"))
     return out.select("partition", "offset", "pageid", "window_start", "views")
 
 

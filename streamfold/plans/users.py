@@ -101,15 +101,12 @@ def pageviews_regions(female: DataFrame) -> DataFrame:
 def pageviews_regions_changelog(female: DataFrame) -> DataFrame:
     """Running count of each (gender, region, 30 s window) after each view, above one.
 
-    Windows are split into one-second buckets for the running count, so a
-    hot region's window is spread over many tasks.
+    Each group is bounded by its 30-second window, so one running window per
+    group suffices.
     """
-    rows = (female.where(F.col("regionid").isNotNull())
-            .withColumn("window_start", F.unix_millis("ts")
-                        - F.pmod(F.unix_millis("ts"), F.lit(REGION_WINDOW_MS)))
-            .withColumn("_b", time_bucket("ts", 1_000)))
-    counted = running_sum(rows, ["gender", "regionid", "window_start"], RECORD_ORDER, "numusers",
-                          bucket="_b")
+    rows = female.where(F.col("regionid").isNotNull()).withColumn(
+        "window_start", F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(REGION_WINDOW_MS)))
+    counted = running_sum(rows, ["gender", "regionid", "window_start"], RECORD_ORDER, "numusers")
     return (counted.where(F.col("numusers") > 1)
             .select("partition", "offset", "gender", "regionid", "window_start", "numusers"))
 

@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from streamfold.functions.binary import int_from_be_bytes, long_from_be_bytes, utf8_text
 from streamfold.functions.text import tokens, utf16_length
