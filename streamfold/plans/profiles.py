@@ -80,9 +80,10 @@ def run_compact_profile_changelog(spark: SparkSession, base_dir: str) -> DataFra
 
 def run_merge_profile_changes(spark: SparkSession, base_dir: str,
                               cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
-    """Build the stored table from records before ``cutoff``, then merge the rest.
+    """A stored profile table built before a cutoff, with later changes merged in.
 
-    The base table and each merged version are written to their own folders;
+    The table is first built from the records before ``cutoff``; the later
+    records are then merged into it as upserts and deletes.  The base table and each merged version are written to their own folders;
     a merge reads the stored version and writes the next one, so a failed
     merge leaves the stored table intact.
     """
