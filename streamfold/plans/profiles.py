@@ -83,9 +83,10 @@ def run_merge_profile_changes(spark: SparkSession, base_dir: str,
     """A stored profile table built before a cutoff, with later changes merged in.
 
     The table is first built from the records before ``cutoff``; the later
-    records are then merged into it as upserts and deletes.  The base table and each merged version are written to their own folders;
-    a merge reads the stored version and writes the next one, so a failed
-    merge leaves the stored table intact.
+    records are then merged into it as upserts and deletes.  The base table
+    and each merged version are written to their own folders; a merge reads
+    the stored version and writes the next one, so a failed merge leaves the
+    stored table intact.
     """
     records = _profiles(spark, base_dir)
     before = records.where(F.col("ts") < F.lit(cutoff))
