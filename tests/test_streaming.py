@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.sql import functions as F
+
 from streamfold.session import new_work_dir
 from streamfold.sources.records import RECORD_SCHEMA
 from streamfold.streaming.jobs import (PER_MINUTE_SCHEMA, late_views_per_minute_stream,
@@ -60,3 +62,50 @@ def test_word_counts_resume_from_checkpoint(spark):
     batches = spark.read.option("recursiveFileLookup", "true").parquet(out) \
         .select("batch_id").distinct().count()
     assert batches == 2
+
+
+def test_replayed_batches_change_nothing(spark):
+    """Running a micro-batch function twice for one batch id gives the same files and state."""
+    from pyspark.sql import types as T
+
+    from streamfold.streaming.batch_state import (asof_join_batches, running_sum_batches,
+                                                  tag_sides)
+    from streamfold.streaming.stored_table import StoredTable
+
+    work = new_work_dir(spark, f"replay_{uuid.uuid4().hex}")
+    occ = spark.createDataFrame(
+        [(0, 0, T0, 0, "a", 1), (0, 0, T0, 1, "a", 1), (0, 1, T0, 0, "b", 1)],
+        "partition int, offset bigint, ts timestamp, pos int, word string, w int")
+    totals = StoredTable(spark, f"{work}/totals",
+                         T.StructType([T.StructField("word", T.StringType()),
+                                       T.StructField("total", T.LongType())]))
+    step = running_sum_batches(["word"], ["ts", "partition", "offset", "pos"], "w", "n",
+                               ["partition", "offset", "pos", "word"], f"{work}/out", totals)
+    for _ in range(2):
+        step(occ, 0)
+        step(occ, 1)
+    got = sorted((r.offset, r.pos, r.word, r.n) for r in
+                 spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/out").collect())
+    assert got == [(0, 0, "a", 1), (0, 0, "a", 3), (0, 1, "a", 2), (0, 1, "a", 4),
+                   (1, 0, "b", 1), (1, 0, "b", 2)]
+    assert {r.word: r.total for r in totals.read().collect()} == {"a": 4, "b": 2}
+
+    events = spark.createDataFrame([(1, 0, T0 + dt.timedelta(seconds=5), "k")],
+                                   "partition int, offset bigint, ts timestamp, key string")
+    table = spark.createDataFrame([("k", T0, 0, 0, "v1", False)],
+                                  "key string, ts timestamp, partition int, offset bigint, "
+                                  "profile string, deleted boolean")
+    state = StoredTable(spark, f"{work}/state",
+                        T.StructType([T.StructField("key", T.StringType()),
+                                      T.StructField("present", T.BooleanType()),
+                                      T.StructField("profile", T.StringType())]))
+    join_step = asof_join_batches(events.columns, ["profile"], f"{work}/joined", state)
+    merged = tag_sides(events, table, "key", "key", ["profile"])
+    join_step(merged, 0)
+    join_step(merged, 0)
+    later = tag_sides(events.withColumn("offset", F.lit(1).cast("bigint")),
+                      table.limit(0), "key", "key", ["profile"])
+    join_step(later, 1)
+    rows = sorted((r.offset, r.matched, r.profile) for r in
+                  spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/joined").collect())
+    assert rows == [(0, True, "v1"), (1, True, "v1")]
