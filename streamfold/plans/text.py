@@ -17,7 +17,7 @@ from streamfold.operators.tables import latest_per_key, time_bucket
 from streamfold.plans.output import store_table
 from streamfold.session import new_work_dir
 from streamfold.sources.documents import document_lines, split_lines_lf
-from streamfold.sources.records import RECORD_ORDER, read_topic, topic_path
+from streamfold.sources.records import RECORD_ORDER, read_topic, spread_input, topic_path
 from streamfold.sources.sinks import write_records
 
 TEXT_TOPIC = "text_records"
@@ -85,7 +85,7 @@ def word_count_records(counts: DataFrame) -> DataFrame:
 # -- jobs over a folder of topics -------------------------------------------
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return text_lines(read_topic(spark, topic_path(base_dir, TEXT_TOPIC)))
+    return text_lines(spread_input(read_topic(spark, topic_path(base_dir, TEXT_TOPIC))))
 
 
 def run_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,13 +133,13 @@ def run_transcode_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_word_count_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word totals over the LF-separated lines of the documents table."""
     docs = spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet").select("text")
-    return count_words(split_lines_lf(docs))
+    return count_words(split_lines_lf(spread_input(docs)))
 
 
 def run_ingest_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents turned into keyless text records, one per line, written to a folder."""
     docs = spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet").select("doc_id", "text")
-    lines = document_lines(docs)
+    lines = document_lines(spread_input(docs))
     path = new_work_dir(spark, "text_input")
     lines.select("doc_id", "line_no", F.lit(None).cast("string").alias("key"), "value") \
         .write.mode("overwrite").parquet(path)

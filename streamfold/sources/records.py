@@ -42,6 +42,20 @@ def read_topic_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits.
+
+    A topic landed as a few large single-row-group files scans in a few
+    tasks, which would leave per-row work (tokenizing, parsing) on a few
+    cores.  Only then is the input spread round-robin; a scan that already
+    has enough splits, as any large dataset does, is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Keep one row per ``(partition, offset)``.
 

@@ -77,7 +77,8 @@ def asof_join_batches(event_cols: list[str], payload_cols: list[str], out_path:
     _deleted`` and ``_p_<col>`` payload) and event rows (``_side`` 1: ``_k``
     plus ``event_cols``).  Events see the stored table as left by earlier
     batches, then this batch's changes in record order (a change of the
-    same instant counts).  ``state`` holds ``key, present`` and the payload.
+    same instant counts).  ``state`` holds ``key, present`` and the payload;
+    only the stored rows of keys present in the batch enter the join.
     ``select`` may turn the joined rows into the stored output.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +87,10 @@ def asof_join_batches(event_cols: list[str], payload_cols: list[str], out_path:
             rows.unpersist()
             return
         prev = state.read(before=batch_id)
-        init = prev.select(
+        # only the keys this batch touches take part in the join
+        batch_keys = rows.select(F.col("_k").alias("key")).distinct()
+        touched = prev.join(batch_keys, "key", "left_semi")
+        init = touched.select(
             F.col("key").alias("_k"), F.lit(STATE_TIME).cast("timestamp").alias("ts"),
             F.lit(-1).cast("int").alias("partition"), F.lit(-1).cast("bigint").alias("offset"),
             (~F.col("present")).alias("_deleted"),
@@ -103,9 +107,10 @@ def asof_join_batches(event_cols: list[str], payload_cols: list[str], out_path:
             joined = select(joined)
         write_once(joined, batch_path(out_path, batch_id))
         last = latest_per_key(table, ["_k"], ["_deleted", *[f"_p_{c}" for c in payload_cols]])
-        new = last.select(F.col("_k").alias("key"), (~F.col("_deleted")).alias("present"),
-                          *[F.col(f"_p_{c}").alias(c) for c in payload_cols])
-        state.write(batch_id, new, ["key"])
+        updated = last.select(F.col("_k").alias("key"), (~F.col("_deleted")).alias("present"),
+                              *[F.col(f"_p_{c}").alias(c) for c in payload_cols])
+        untouched = prev.join(updated.select("key"), "key", "left_anti")
+        state.write(batch_id, untouched.unionByName(updated), ["key"])
         rows.unpersist()
     return step
 
