@@ -224,3 +224,39 @@ def test_binary_records_round_trip(spark):
     ints = {r.k: r.v for r in pageviews.window_label_records(labels)
             .select(utf8_text("key").alias("k"), int_from_be_bytes("value").alias("v")).collect()}
     assert ints == {"[p@0/60000]": 3, "[q@0/60000]": -2}
+
+
+def test_account_parsing_rules(spark):
+    raw = ['{"userid": "u1", "value": {" firstname": "Ana", "lastname": "Voss"}, "gender": "Female"}',
+           '{"userid": 5, "value": "null", "gender": "Male"}',
+           '{"userid": "u2", "value": null}',
+           '{"userid": "u3", "value": "plain text", "gender": 7}',
+           '{"userid": "u4"}',
+           '{"userid": null, "value": null}',
+           '[{"userid": "u5", "value": null}]',
+           '{"userid": "u6", "value": {"firstname": "NoSpace", "lastname": 3}}',
+           None]
+    rows = [(r.userid, r.cancelled, r.malformed, r.firstname, r.lastname, r.gender)
+            for r in accounts.parse_accounts(records(spark, [(None, v) for v in raw]))
+            .orderBy("offset").collect()]
+    assert rows == [("u1", False, False, "Ana", "Voss", "Female"),
+                    ("5", True, False, None, None, "Male"),
+                    ("u2", True, False, None, None, None),
+                    ("u3", False, False, None, None, None),
+                    ("null", True, True, None, None, None),
+                    ("null", True, True, None, None, None),
+                    ("null", True, True, None, None, None),
+                    ("u6", False, False, None, None, None),
+                    ("null", True, True, None, None, None)]
+
+
+def test_user_changes_ignore_non_objects_and_type_fields(spark):
+    raw = [("U1", '{"registertime": "123", "gender": "FEMALE", "regionid": 8, '
+                  '"interests": ["a"], "contact_info": {"city": "X"}}'),
+           ("U1", "not json"), ("U1", "[1, 2]"), ("U1", None),
+           ("U2", '{"registertime": 1.5, "gender": null, "interests": "x", "contact_info": []}')]
+    got = [(r.key, r.deleted, r.registertime, r.gender, r.regionid, r.interests, r.contact_info)
+           for r in users.user_changes(records(spark, raw)).orderBy("offset").collect()]
+    assert got == [("U1", False, 123, "FEMALE", None, ["a"], {"city": "X"}),
+                   ("U1", True, None, None, None, None, None),
+                   ("U2", False, None, None, None, None, None)]
