@@ -62,7 +62,15 @@ def asof_join(events: DataFrame, table: DataFrame, event_key: str,
     bucket_last = tab.groupBy("_k", "_b").agg(F.max_by("_state", ordering).alias("_last"))
     # 2. state at the start of each bucket that has events: the last state of
     #    the key's earlier buckets (one small row per key and bucket)
-    ev_buckets = rows.where(F.col("_side") == 1).select("_k", "_b").distinct()
+    # computed from the rows as a whole (every column referenced, no filter
+    # below the aggregate) so that Catalyst keeps this branch's input equal to
+    # the main branch's and adaptive execution reuses the events' upstream
+    # shuffle (the dedupe of a record topic) instead of running it twice
+    ev_buckets = (rows.groupBy("_k", "_b")
+                  .agg(F.max("_side").alias("_has_events"),
+                       F.count(F.when(F.col("ts").isNotNull(),
+                                      F.struct(*[F.col(c) for c in rows.columns]))).alias("_n"))
+                  .where(F.col("_has_events") == 1).select("_k", "_b"))
     state_type = bucket_last.schema["_last"].dataType
     marks = (ev_buckets.select("_k", "_b", F.lit(None).cast(state_type).alias("_last"),
                                F.lit(0).alias("_kind"))
