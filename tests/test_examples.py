@@ -58,6 +58,7 @@ def _view(user, page, viewtime=1579362788000):
 def test_views_per_minute_sums_and_malformed(spark):
     pages = ["Page_1", "Page_2", "Page_3", "Page_1", "Page_2", "Page_2", "Page_2", "Page_2", "Page_2"]
     rows = [(None, _view("User_1", p), i) for i, p in enumerate(pages)]
+    # deliberately malformed values, made up for the test
     rows += [(None, "oops", 1), (None, "{}", 2), (None, None, 3)]
     views = pageviews.parse_views(records(spark, rows))
     got = {(r.pageid, r.window_start): r.views
@@ -77,6 +78,7 @@ def test_views_on_a_minute_boundary_start_a_window(spark):
 
 
 def test_repeated_field_and_numeric_ids(spark):
+    # deliberately malformed or oddly typed values, made up for the test
     raw = ['{"viewtime": 5, "userid": 7, "pageid": "A", "pageid": "B"}',
            '{"viewtime": "x", "userid": true, "pageid": null}',
            "{'viewtime': 1, 'userid': 'u', 'pageid': 'p'}",
@@ -118,6 +120,7 @@ def test_cancellations_see_pages_as_of_their_time(spark):
                                                     ("null", None)]
 
 
+# made-up users, profiles and purchases for the test
 PROFILE_ROWS = [
     ("user", "john", "First=John,Last=Doe,Email=john.doe@gmail.com"),
     ("purchase", "john", "Apples and Bananas (1)"),
@@ -227,6 +230,7 @@ def test_binary_records_round_trip(spark):
 
 
 def test_account_parsing_rules(spark):
+    # made-up account events, some deliberately malformed, for the test
     raw = ['{"userid": "u1", "value": {" firstname": "Ana", "lastname": "Voss"}, "gender": "Female"}',
            '{"userid": 5, "value": "null", "gender": "Male"}',
            '{"userid": "u2", "value": null}',
@@ -251,6 +255,7 @@ def test_account_parsing_rules(spark):
 
 
 def test_user_changes_ignore_non_objects_and_type_fields(spark):
+    # made-up user records, some deliberately malformed, for the test
     raw = [("U1", '{"registertime": "123", "gender": "FEMALE", "regionid": 8, '
                   '"interests": ["a"], "contact_info": {"city": "X"}}'),
            ("U1", "not json"), ("U1", "[1, 2]"), ("U1", None),
