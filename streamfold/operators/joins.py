@@ -68,8 +68,7 @@ def asof_join(events: DataFrame, table: DataFrame, event_key: str,
     # shuffle (the dedupe of a record topic) instead of running it twice
     ev_buckets = (rows.groupBy("_k", "_b")
                   .agg(F.max("_side").alias("_has_events"),
-                       F.count(F.when(F.col("ts").isNotNull(),
-                                      F.struct(*[F.col(c) for c in rows.columns]))).alias("_n"))
+                       *[F.count(c).alias(f"_n{i}") for i, c in enumerate(rows.columns)])
                   .where(F.col("_has_events") == 1).select("_k", "_b"))
     state_type = bucket_last.schema["_last"].dataType
     marks = (ev_buckets.select("_k", "_b", F.lit(None).cast(state_type).alias("_last"),
