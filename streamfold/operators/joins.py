@@ -14,9 +14,11 @@ The plan never sorts a whole key in one task.  Time is cut into buckets:
    in record order and carry the latest table state forward from that start
    (a window whose groups are bounded by the bucket length).
 
-Events are shuffled once, by (key, bucket); the list of event buckets and the
-final window both read that exchange.  A key that holds a third of all events
-is spread over all its buckets.  Events with a null key never match.
+Events and table records are repartitioned by (key, bucket) for the final
+window; the list of event buckets reads the same rows, so an upstream
+shuffle of the events (such as the dedupe of a record topic) is reused
+rather than repeated.  A key that holds a third of all events is spread over
+all its buckets.  Events with a null key never match.
 """
 
 from __future__ import annotations
@@ -51,8 +53,7 @@ def asof_join(events: DataFrame, table: DataFrame, event_key: str,
     ev = events.select(*[F.col(c) for c in ev_cols],
                        F.col(event_key).alias("_k"),
                        time_bucket("ts", bucket_ms).alias("_b"))
-    # the single shuffle of the events: events and table records by (key, bucket);
-    # both uses below read this one exchange
+    # events and table records, hash-partitioned by (key, bucket)
     rows = (ev.withColumn("_side", F.lit(1))
             .unionByName(tab.withColumn("_side", F.lit(0)), allowMissingColumns=True)
             .repartition("_k", "_b"))
