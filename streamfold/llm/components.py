@@ -1,0 +1,42 @@
+"""Connected components of a graph whose edges are rows, by star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streamfold.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, which cuts its lineage."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` (the least node reachable) for every node of ``a, b`` edges.
+
+    Large and small stars take turns: every node hands its neighbours on to the
+    least of them until all edges point to the least node of their component.  This
+    takes a logarithmic number of rounds, each with aggregates and joins of edges;
+    no neighbourhood is ever gathered.  Self-loops keep lone nodes in.
+    """
+    pairs = stored(edges.where("a is not null and b is not null")
+                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    before = None
+    while True:
+        # Large star: larger neighbours of a node go to the least of its neighbours and itself.
+        both = pairs.select("a", "b").unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        pairs = both.where("b >= a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        # Small star: smaller neighbours of a node, and the node, go to the least of them.
+        least = pairs.groupBy("a").agg(F.min("b").alias("low"))
+        joined = pairs.join(least, "a")
+        pairs = stored(joined.select(F.col("b").alias("a"), F.col("low").alias("b"))
+                       .unionAll(least.select("a", F.col("low").alias("b"))).distinct(), "edges")
+        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = now
