@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NO_RANK = 1 << 60
-OUTPUT_BYTES = 8 << 20
+OUTPUT_BYTES = 4 << 20
+DECODE_BYTES = 1 << 18
 BLOCK_CHARS = 1 << 16
 BATCH_CHARS = 1 << 20
 LONG_PIECE = 256
 # No id reaches this value, so it can part the ids of texts encoded together.
 MARK = b"\xff\xff\xff\xff"
-CACHE_SIZE = 400_000
+CACHE_SIZE = 250_000
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE = re.compile(f"[{SPACES}]")
 # str.split() also splits at these control characters, which are text to a tokenizer.
@@ -407,7 +408,8 @@ def _by_size(values: pa.Array, size: int = OUTPUT_BYTES) -> Iterator[list]:
         if held > size:
             yield part
             part, held = [], 0
-    yield part
+    if part:
+        yield part
 
 
 def tokenizer_text(tokenizer_file: str | None = None) -> str:
@@ -418,22 +420,38 @@ def tokenizer_text(tokenizer_file: str | None = None) -> str:
 
 
 def encode_texts(df: DataFrame, text_col: str = "text", ids_col: str = "token_ids",
-                 tokenizer_file: str | None = None) -> DataFrame:
+                 decoded_col: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``ids_col``: each whole text's ids as little-endian unsigned 32-bit integers.
 
+    With ``decoded_col``, also add the text that these ids decode to, in the same pass.
     A null or empty text has no ids (empty bytes).  Other columns, repeated rows
-    included, pass through; a column named ``ids_col`` is replaced.
+    included, pass through; columns with the new names are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(tokenizer_text(tokenizer_file))
+    names = ["ids", "decoded"][:2 if decoded_col else 1]
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value)
-        for texts in batches:
-            yield pa.concat_arrays([pa.array(encoder.encode_all(part), pa.binary()) for part in _by_size(texts)])
+        for part in (part for texts in batches for part in _by_size(texts)):
+            ids = encoder.encode_all(part)
+            columns = [pa.array(ids, pa.binary())]
+            if decoded_col:
+                columns.append(pa.array((decoded(encoder.vocabulary, x) for x in ids), pa.string()))
+            yield pa.StructArray.from_arrays(columns, names)
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return df.withColumn(ids_col, F.arrow_udf(encode, "binary").asNondeterministic()(
-        F.col(text_col).cast("string")))
+    kind = "ids binary, decoded string" if decoded_col else "ids binary"
+    both = F.arrow_udf(encode, kind).asNondeterministic()(F.col(text_col).cast("string"))
+    new = {ids_col: F.col("_encoded.ids")} | ({decoded_col: F.col("_encoded.decoded")} if decoded_col else {})
+    return df.withColumn("_encoded", both).withColumns(new).drop("_encoded")
+
+
+def decoded(vocabulary: Vocabulary, ids: bytes | None, readable: bool = False) -> str:
+    """The text of ids; null counts as none."""
+    machine = (TextDecoder if readable else TokenJoiner)(vocabulary)
+    ids = ids or b""
+    parts = [machine.feed(ids[i:i + DECODE_BYTES]) for i in range(0, len(ids), DECODE_BYTES)]
+    return "".join([*parts, machine.finish()])
 
 
 def decode_ids(df: DataFrame, ids_col: str = "token_ids", text_col: str = "decoded",
@@ -448,16 +466,8 @@ def decode_ids(df: DataFrame, ids_col: str = "token_ids", text_col: str = "decod
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _encoder(shared.value).vocabulary
-        block = 4 << 16
-
-        def text(ids: bytes | None) -> str:
-            machine = (TextDecoder if readable else TokenJoiner)(vocabulary)
-            ids = ids or b""
-            parts = [machine.feed(ids[i:i + block]) for i in range(0, len(ids), block)]
-            return "".join([*parts, machine.finish()])
-
-        for rows in batches:
-            yield pa.concat_arrays([pa.array(map(text, part), pa.string()) for part in _by_size(rows)])
+        for part in (part for rows in batches for part in _by_size(rows)):
+            yield pa.array((decoded(vocabulary, ids, readable) for ids in part), pa.string())
 
     decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return df.withColumn(text_col, F.arrow_udf(decode, "string").asNondeterministic()(F.col(ids_col)))
@@ -471,7 +481,7 @@ def run_encode_and_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(documents: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every document's round trip."""
-    both = decode_ids(encode_texts(documents.select("doc_id", "text")))
+    both = encode_texts(documents.select("doc_id", "text"), decoded_col="decoded")
     return both.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

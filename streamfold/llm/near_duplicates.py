@@ -32,7 +32,7 @@ REACH = 16
 LEAST_ESTIMATE = 0.55
 SURE_ESTIMATE = 0.93
 STAR_ROUNDS = 2
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 BLOCK = 1 << 14
 
 _random = np.random.default_rng(20)

@@ -22,7 +22,7 @@ from streamfold.llm.shards import shard_borders, shard_of
 
 CHAIN = 2
 OTHER_ANCHORS = 8
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 SHARD_BYTES = 16 << 20
 ANCHORS = frozenset(" ".join(FUNCTION_WORDS.values()).split())
 START = np.uint64(0x9E3779B97F4A7C15)

@@ -27,7 +27,7 @@ WIDTHS = (1, 2, 3)
 FILTERS = 6
 EPOCHS = 12
 BATCH_WORDS = 200_000
-CACHE_WORDS = 400_000
+CACHE_WORDS = 300_000
 LANGUAGES = list(FUNCTION_WORDS)
 PREFIXES = (5, 6)
 
