@@ -31,6 +31,8 @@ SHARED_PREFIX = 3
 REACH = 16
 LEAST_ESTIMATE = 0.55
 SURE_ESTIMATE = 0.93
+PROBABLE_ESTIMATE = 0.8
+ENOUGH = 3
 STAR_ROUNDS = 2
 CACHE_WORDS = 300_000
 BLOCK = 1 << 14
@@ -130,10 +132,10 @@ def forest_candidates(sketches: DataFrame) -> DataFrame:
 def _neighbours(keys: np.ndarray, docs: np.ndarray, tree: np.ndarray, old: int) -> list[np.ndarray]:
     """Pairs of each row from ``old`` on with the rows up to ``REACH`` before it.
 
-    A row looks back until it meets a neighbour that is sure to be similar: what
-    lies beyond is that neighbour's to find.
+    A row looks back until it meets a neighbour that is sure to be similar, or
+    ``ENOUGH`` that probably are: what lies beyond is theirs to find.
     """
-    found = []
+    found, partners = [], np.zeros(len(docs), dtype=np.int8)
     looking = np.arange(old, len(docs))
     for k in range(1, REACH + 1):
         looking = looking[looking >= k]
@@ -146,7 +148,8 @@ def _neighbours(keys: np.ndarray, docs: np.ndarray, tree: np.ndarray, old: int)
         likely = estimate >= LEAST_ESTIMATE
         one, other = docs[looking[likely]], docs[looking[likely] - k]
         found.append((np.minimum(one, other), np.maximum(one, other), estimate[likely]))
-        looking = looking[estimate < SURE_ESTIMATE]
+        partners[looking] += np.where(estimate >= SURE_ESTIMATE, ENOUGH, estimate >= PROBABLE_ESTIMATE).astype(np.int8)
+        looking = looking[partners[looking] < ENOUGH]
     if not found:
         return [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
     return [np.concatenate(x) for x in zip(*found)]
@@ -167,8 +170,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     similar.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     check = F.arrow_udf(similar, "boolean").asNondeterministic()
     return pairs.select("a", "b") \
-        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a") \
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b") \
+        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a") \
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b") \
         .select("a", "b", check("text_a", "text_b").alias("linked")).where("linked").select("a", "b")
 
 
@@ -188,7 +191,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     firsts = stored(classes, "set_classes")
     pairs = stored(forest_candidates(firsts.select(F.col("first").alias("doc_id"), "sketch")), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(rows.join(wanted, "doc_id", "left_semi"), "texts")
+    # Joins with texts are merge joins at every size, so that time and disk grow evenly.
+    texts = stored(rows.hint("merge").join(wanted, "doc_id", "left_semi"), "texts")
 
     links, groups = None, None
     for turn in range(STAR_ROUNDS + 1):
