@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 from streamfold.session import new_work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, which cuts its lineage."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
+    """``df`` written to the shared folder and read back, which cuts its lineage.
+
+    ``batch_rows`` bounds the rows that Python workers get at once while it is written.
+    """
+    path, conf = new_work_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(BATCH_ROWS)
+    conf.set(BATCH_ROWS, str(batch_rows or before))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(BATCH_ROWS, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

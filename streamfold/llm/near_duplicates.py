@@ -36,6 +36,7 @@ ENOUGH = 3
 STAR_ROUNDS = 2
 CACHE_WORDS = 300_000
 BLOCK = 1 << 14
+TEXTS_AT_ONCE = 500
 
 _random = np.random.default_rng(20)
 PLACES = _random.integers(1, 2 ** 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -185,7 +186,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     each on its own, with a null component.  Other columns are not read.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(add_sketches(rows, width), "sketches")
+    sketches = stored(add_sketches(rows, width), "sketches", TEXTS_AT_ONCE)
     known = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = known.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("sketch").alias("sketch"))
     firsts = stored(classes, "set_classes")
@@ -201,7 +202,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         chosen = pairs.withColumns({"x": F.col("a"), "y": F.col("b")}) if groups is None else pairs
         if turn < STAR_ROUNDS:
             chosen = _one_each(chosen)
-        found = stored(confirm(chosen, texts, width, percent).distinct(), "links")
+        found = stored(confirm(chosen, texts, width, percent).distinct(), "links", TEXTS_AT_ONCE)
         links = found if links is None else links.unionAll(found)
         if turn < STAR_ROUNDS:
             groups = connected_components(links)
