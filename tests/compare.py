@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TOPICS = ["pageview_records", "text_records", "user_records", "account_records",
-          "profile_records", "purchase_records", "documents"]
+          "profile_records", "purchase_records", "documents", "pages"]
 
 
 def norm(v):
