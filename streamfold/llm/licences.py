@@ -31,7 +31,7 @@ def canonical_lines(text: Column) -> Column:
     for other, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(other), F.lit(usual))
     words = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    return F.filter(F.transform(F.split(words, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
