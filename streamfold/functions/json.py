@@ -10,7 +10,7 @@ literal, or a null value) is flagged through the corrupt-record column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,27 @@ def parse_object(value: str | Column, fields: list[str]) -> Column:
     schema = T.StructType([T.StructField(f, T.VariantType()) for f in fields]
                           + [T.StructField(CORRUPT, T.StringType())])
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, schema, JSON_OPTIONS)
+    return F.when(is_one_value(v), F.from_json(v, schema, JSON_OPTIONS))
+
+
+def with_parsed(records: DataFrame, value: str, fields: list[str], columns: list[str]) -> DataFrame:
+    """``columns`` and the parsed value as ``_j``.
+
+    The generator keeps later filters and typed columns from each repeating the parse.
+    """
+    return records.select(*columns, F.explode(F.array(parse_object(value, fields))).alias("_j"))
+
+
+def is_one_value(value: Column) -> Column:
+    """True when text holds no more than one JSON value, with nothing after it.
+
+    Spark's parsers stop at the end of the first value.  In brackets, anything that
+    follows it adds an element or breaks the array; only a stray ``]`` would close the
+    array early, and that breaks the same text in braces.
+    """
+    in_braces = F.get_json_object(F.concat(F.lit('{"v":'), value, F.lit("}")), "$.v").isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(alone & (~value.contains("]") | in_braces), F.lit(False))
 
 
 def is_object(parsed: Column) -> Column:
@@ -64,7 +84,7 @@ def integer_or_digits(v: Column, allow_minus: bool = True) -> Column:
     t = json_type(v)
     is_int = t.rlike(_INTEGER_TYPE)
     s = F.try_variant_get(v, "$", "string")
-    pattern = "^-?[0-9]+$" if allow_minus else "^[0-9]+$"
+    pattern = r"^-?[0-9]+\z" if allow_minus else r"^[0-9]+\z"
     return (F.when(is_int, F.try_variant_get(v, "$", "bigint"))
             .when((t == "STRING") & s.rlike(pattern), s.try_cast("bigint")))
 
@@ -74,16 +94,20 @@ def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
+def _string_or_null(v: Column) -> Column:
+    return F.coalesce(json_type(v).isin("STRING", "VOID"), F.lit(True))
+
+
 def string_array(v: Column) -> Column:
-    """A JSON array of strings as array<string>; other types give null."""
-    return F.when(json_type(v).startswith("ARRAY"),
-                  F.try_variant_get(v, "$", "array<string>"))
+    """A JSON array of strings (or nulls) as array<string>; anything else gives null."""
+    items = F.when(json_type(v).startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
+    return F.when(F.forall(items, _string_or_null), F.try_variant_get(v, "$", "array<string>"))
 
 
 def string_map(v: Column) -> Column:
-    """A JSON object of strings as map<string,string>; other types give null."""
-    return F.when(json_type(v).startswith("OBJECT"),
-                  F.try_variant_get(v, "$", "map<string,string>"))
+    """A JSON object of strings (or nulls) as map<string,string>; anything else gives null."""
+    fields = F.when(json_type(v).startswith("OBJECT"), F.try_variant_get(v, "$", "map<string,variant>"))
+    return F.when(F.forall(F.map_values(fields), _string_or_null), F.try_variant_get(v, "$", "map<string,string>"))
 
 
 def object_field(v: Column, name: str) -> Column:

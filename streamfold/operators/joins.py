@@ -96,17 +96,11 @@ def asof_join(events: DataFrame, table: DataFrame, event_key: str,
 
 
 def lookup_join(events: DataFrame, snapshot: DataFrame, event_key: str,
-                table_key: str = "key", broadcast_max_rows: int | None = None) -> DataFrame:
+                table_key: str = "key") -> DataFrame:
     """Left-join events to a fixed snapshot table on ``event_key = table_key``.
 
-    The snapshot's key must be unique.  By default Spark chooses the
-    strategy: adaptive execution turns the join into a broadcast when the
-    snapshot's measured size is under the broadcast threshold and otherwise
-    keeps a sort-merge join (with skew splitting for hot keys).  With
-    ``broadcast_max_rows`` the snapshot is counted first and broadcast only
-    when it is within that bound.
+    The snapshot's key must be unique.  Adaptive execution chooses the strategy from
+    measured sizes: a broadcast for a small snapshot, otherwise a sort-merge join that
+    splits hot keys.
     """
-    snap = snapshot
-    if broadcast_max_rows is not None and snapshot.count() <= broadcast_max_rows:
-        snap = F.broadcast(snapshot)
-    return events.join(snap, F.col(event_key) == snap[table_key], "left")
+    return events.join(snapshot, F.col(event_key) == snapshot[table_key], "left")

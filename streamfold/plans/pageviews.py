@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.functions.binary import int_be_bytes, utf8_bytes, window_label
-from streamfold.functions.json import (integer_or_digits, is_object, parse_object,
-                                       string_or_number)
+from streamfold.functions.json import (integer_or_digits, is_object, string_or_number,
+                                       with_parsed)
 from streamfold.operators.aggregates import running_sum, windowed_sum
 from streamfold.operators.tables import latest_per_key
 from streamfold.session import new_work_dir
@@ -33,8 +33,7 @@ FIRST_N = 3
 
 def parse_views(records: DataFrame) -> DataFrame:
     """Raw columns plus ``parsed`` and the typed ``viewtime, userid, pageid``."""
-    j = parse_object("value", VIEW_FIELDS)
-    return (records.select(*RECORD_COLUMNS, j.alias("_j"))
+    return (with_parsed(records, "value", VIEW_FIELDS, RECORD_COLUMNS)
             .select(*RECORD_COLUMNS,
                     is_object(F.col("_j")).alias("parsed"),
                     integer_or_digits(F.col("_j.viewtime")).alias("viewtime"),

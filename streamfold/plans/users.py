@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfold.functions.json import (integer_or_digits, is_object, parse_object,
-                                       string_array, string_map, string_only)
+from streamfold.functions.json import (integer_or_digits, is_object, string_array,
+                                       string_map, string_only, with_parsed)
 from streamfold.operators.aggregates import running_sum, windowed_sum
 from streamfold.operators.joins import asof_join, lookup_join
 from streamfold.operators.tables import latest_per_key, next_in_order, time_bucket
 from streamfold.plans.output import store_table
 from streamfold.plans.pageviews import load_views
 from streamfold.session import new_work_dir
-from streamfold.sources.records import RECORD_ORDER, read_topic, topic_path
+from streamfold.sources.records import RECORD_COLUMNS, RECORD_ORDER, read_topic, topic_path
 from streamfold.sources.sinks import write_json_records, write_table
 
 USER_TOPIC = "user_records"
@@ -37,13 +37,12 @@ VERSION_BUCKET_MS = 3_600_000
 def user_changes(records: DataFrame) -> DataFrame:
     """Non-ignored user records with typed fields and a ``deleted`` flag."""
     j = F.col("_j")
-    parsed = records.select("partition", "offset", "ts", "key", "value",
-                            parse_object("value", USER_FIELDS).alias("_j"))
+    parsed = with_parsed(records, "value", USER_FIELDS, RECORD_COLUMNS)
     deleted = F.col("value").isNull()
     keep = parsed.where(deleted | is_object(j))
     return keep.select(
         "partition", "offset", "ts", "key", deleted.alias("deleted"),
-        F.when(~deleted, integer_or_digits(j["registertime"])).alias("registertime"),
+        F.when(~deleted, integer_or_digits(j["registertime"], allow_minus=False)).alias("registertime"),
         F.when(~deleted, string_only(j["gender"])).alias("gender"),
         F.when(~deleted, string_only(j["regionid"])).alias("regionid"),
         F.when(~deleted, string_array(j["interests"])).alias("interests"),

@@ -10,8 +10,7 @@ A topic is stored as Parquet with one row per log record::
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 RECORD_SCHEMA = "partition int, offset bigint, ts timestamp, key string, value string"
 RECORD_COLUMNS = ["partition", "offset", "ts", "key", "value"]
@@ -24,8 +23,14 @@ def topic_path(base_dir: str, topic: str) -> str:
     return f"{base_dir.rstrip('/')}/{topic}.parquet"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let nested JSON objects repeat a key (the last one holds), as payloads in topics may."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read a topic in batch with its declared schema (nothing inferred)."""
+    accept_repeated_keys(spark)
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
@@ -36,26 +41,13 @@ def read_topic_stream(spark: SparkSession, path: str,
     Files are taken oldest first, so a folder filled segment by segment in
     record order is delivered in record order, one segment per trigger.
     """
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer splits.
-
-    A topic landed as a few large single-row-group files scans in a few
-    tasks, which would leave per-row work (tokenizing, parsing) on a few
-    cores.  Only then is the input spread round-robin; a scan that already
-    has enough splits, as any large dataset does, is returned unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Keep one row per ``(partition, offset)``.
 
@@ -66,15 +58,3 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     collapses copies before the exchange.
     """
     return records.dropDuplicates(RECORD_ID)
-
-
-def order_struct(*cols: str) -> Column:
-    """A struct that sorts like record order; used with ``max_by``/``min_by``."""
-    names = list(cols) or RECORD_ORDER
-    return F.struct(*[F.col(c) for c in names])
-
-
-def epoch_ms(ts: str | Column) -> Column:
-    """Epoch milliseconds of a timestamp column."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_millis(c)

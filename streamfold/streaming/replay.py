@@ -36,6 +36,16 @@ def segment_bounds(topics: list[DataFrame], segments: int) -> list[dt.datetime]:
     return [lo + step * i for i in range(1, segments)]
 
 
+def by_arrival(topic: DataFrame, slices: int) -> DataFrame:
+    """The topic with each record's ``slice`` from 0: consecutive offsets of its partition.
+
+    Offsets follow arrival, so a late record is in a later slice than its ``ts`` suggests.
+    """
+    spans = topic.groupBy("partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    place = (F.col("offset") - F.col("_lo")) * slices / (F.col("_hi") - F.col("_lo") + 1)
+    return topic.join(spans, "partition").withColumn("slice", F.floor(place)).drop("_lo", "_hi")
+
+
 class TopicReplay:
     """Lands topic dumps into per-topic folders, one time segment at a time."""
 

@@ -11,6 +11,7 @@ from streamfold.sources.records import RECORD_SCHEMA
 from streamfold.streaming.jobs import (PER_MINUTE_SCHEMA, late_views_per_minute_stream,
                                       word_count_stream)
 from streamfold.streaming.replay import fold_updates, run_available
+from tests.records import at, records
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -109,3 +110,31 @@ def test_replayed_batches_change_nothing(spark):
     rows = sorted((r.offset, r.matched, r.profile) for r in
                   spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/joined").collect())
     assert rows == [(0, True, "v1"), (1, True, "v1")]
+
+
+def test_first_time_record_is_counted_however_late(spark):
+    from streamfold.session import new_work_dir
+    from streamfold.streaming import jobs
+    from streamfold.streaming.replay import fold_updates, read_batches, run_available
+    work, day = new_work_dir(spark, "test_very_late"), 86_400
+    view = '{"userid": "u", "pageid": "p"}'
+    for rows in ([(0, 1, 30 * day, None, view)], [(0, 2, 10 * day, None, view), (0, 1, 30 * day, None, view)]):
+        records(spark, rows).write.mode("append").parquet(f"{work}/views")
+        run_available(jobs.views_per_minute_stream(spark, f"{work}/views", f"{work}/sums", f"{work}/c1"))
+        run_available(jobs.views_changelog_stream(spark, f"{work}/views", f"{work}/log", f"{work}/c2"))
+    sums = fold_updates(spark, f"{work}/sums", ["pageid", "window_start"], jobs.PER_MINUTE_SCHEMA).collect()
+    start = int(at(0).timestamp())
+    assert sorted((r["window_start"] // 1000 - start, r["views"]) for r in sums) == [(10 * day, 1), (30 * day, 1)]
+    assert read_batches(spark, f"{work}/log").count() == 2
+
+
+def test_replay_delivers_late_records_late(spark, tmp_path):
+    from streamfold.streaming import jobs
+    hour, view = 3_600, '{"userid": "u", "pageid": "p"}'
+    # Offsets follow arrival: one record comes 10 hours late, another 60 hours.
+    times = [0, 24, 48, 72, 96, 86, 36, 97, 98, 99]
+    records(spark, [(0, i, t * hour, None, view) for i, t in enumerate(times)]) \
+        .write.parquet(f"{tmp_path}/pageview_records.parquet")
+    got = jobs.run_late_window_updates(spark, str(tmp_path), slices=10).collect()
+    found = {(r["window_start"] // 1000 - int(at(0).timestamp())) // hour for r in got}
+    assert found == set(times) - {36}
