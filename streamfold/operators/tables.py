@@ -5,7 +5,7 @@ deletes the key.  Folding takes, for each key, the last record in record
 order.  Deletes are applied *after* choosing the last record, otherwise a
 deleted key would fall back to an older value.
 
-All folds are hash aggregations (``max_by`` over an ordering struct) with a
+All folds are aggregations (``max_by`` over an ordering struct) with a
 partial aggregation before the exchange, so a key with a huge number of
 updates is reduced map-side and never lands whole in one task.
 """
