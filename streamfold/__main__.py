@@ -12,11 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from streamfold.plans import accounts, pageviews, profiles, text, users
+from streamfold.plans import accounts, pageviews, profiles, text, upkeep, users, visits
 from streamfold.session import build_session
 from streamfold.streaming import jobs as stream_jobs
+from streamfold.streaming import topics
 
-MODULES = [text, pageviews, accounts, profiles, users, stream_jobs]
+MODULES = [text, pageviews, accounts, profiles, users, visits, upkeep, stream_jobs, topics]
 
 
 def find_jobs() -> dict:

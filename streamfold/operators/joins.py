@@ -14,11 +14,11 @@ The plan never sorts a whole key in one task.  Time is cut into buckets:
    in record order and carry the latest table state forward from that start
    (a window whose groups are bounded by the bucket length).
 
-Events and table records are repartitioned by (key, bucket) for the final
-window; the list of event buckets reads the same rows, so an upstream
-shuffle of the events (such as the dedupe of a record topic) is reused
-rather than repeated.  A key that holds a third of all events is spread over
-all its buckets.  Events with a null key never match.
+Events and table records are shuffled once by (key, bucket), for the final
+window.  The list of event buckets reads the events a second time, but only
+their key and time: store events first if they are costly to compute.  A key
+that holds a third of all events is spread over all its buckets.  Events with
+a null key never match.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from streamfold.operators.tables import time_bucket
 
-DEFAULT_BUCKET_MS = 60_000
+DEFAULT_BUCKET_MS = 10_000
 
 
 def asof_join(events: DataFrame, table: DataFrame, event_key: str,
@@ -63,14 +63,8 @@ def asof_join(events: DataFrame, table: DataFrame, event_key: str,
     bucket_last = tab.groupBy("_k", "_b").agg(F.max_by("_state", ordering).alias("_last"))
     # 2. state at the start of each bucket that has events: the last state of
     #    the key's earlier buckets (one small row per key and bucket)
-    # computed from the rows as a whole (every column referenced, no filter
-    # below the aggregate) so that Catalyst keeps this branch's input equal to
-    # the main branch's and adaptive execution reuses the events' upstream
-    # shuffle (the dedupe of a record topic) instead of running it twice
-    ev_buckets = (rows.groupBy("_k", "_b")
-                  .agg(F.max("_side").alias("_has_events"),
-                       *[F.count(c).alias(f"_n{i}") for i, c in enumerate(rows.columns)])
-                  .where(F.col("_has_events") == 1).select("_k", "_b"))
+    #    (combined before its shuffle, and read from the key and time alone)
+    ev_buckets = ev.select("_k", "_b").where(F.col("_k").isNotNull()).distinct()
     state_type = bucket_last.schema["_last"].dataType
     marks = (ev_buckets.select("_k", "_b", F.lit(None).cast(state_type).alias("_last"),
                                F.lit(0).alias("_kind"))

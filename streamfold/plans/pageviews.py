@@ -19,7 +19,7 @@ from streamfold.functions.binary import int_be_bytes, utf8_bytes, window_label
 from streamfold.functions.json import (integer_or_digits, is_object, string_or_number,
                                        with_parsed)
 from streamfold.operators.aggregates import running_sum, windowed_sum
-from streamfold.operators.tables import latest_per_key
+from streamfold.operators.tables import latest_per_key, time_bucket
 from streamfold.session import new_work_dir
 from streamfold.sources.records import (RECORD_COLUMNS, RECORD_ORDER, dedupe_records,
                                         read_topic, topic_path)
@@ -28,6 +28,8 @@ from streamfold.sources.sinks import write_records, write_table
 PAGEVIEW_TOPIC = "pageview_records"
 VIEW_FIELDS = ["viewtime", "userid", "pageid"]
 MINUTE_MS = 60_000
+# Running counts of one window are split into parts of this length.
+PART_MS = 1_000
 FIRST_N = 3
 
 
@@ -60,13 +62,12 @@ def views_per_minute(views: DataFrame) -> DataFrame:
 def views_per_minute_changelog(views: DataFrame) -> DataFrame:
     """The running view count of the record's (page, minute) after each record.
 
-    Each group is one page in one minute, so the running window is bounded
-    by the window length: a busy page is already split into its minutes.
+    A busy page's minute is counted in parts, so that no task gets all of it.
     """
     weighted = page_weights(views).withColumn(
-        "window_start", F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(MINUTE_MS)))
+        "window_start", F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(MINUTE_MS))).withColumn("_b", time_bucket("ts", PART_MS))
     out = running_sum(weighted, ["pageid", "window_start"], RECORD_ORDER, "views",
-                      weight=F.col("weight"))
+                      weight=F.col("weight"), bucket="_b")
     return out.select("partition", "offset", "pageid", "window_start", "views")
 
 
@@ -136,6 +137,12 @@ def load_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_views(dedupe_records(read_topic(spark, topic_path(base_dir, PAGEVIEW_TOPIC))))
 
 
+def store_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed page views, stored, for jobs that read them more than once."""
+    views = load_views(spark, base_dir).select("partition", "offset", "ts", "parsed", "userid", "pageid")
+    return spark.read.schema(views.schema).parquet(write_table(views, new_work_dir(spark, "typed_pageviews")))
+
+
 def split_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse once and store typed rows and quarantined raw records together.
 
@@ -156,9 +163,9 @@ def run_parse_pageviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_malformed_pageviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quarantined page-view records that are not JSON objects, raw."""
-    return (split_parsed(spark, base_dir).where(F.col("quarantined"))
-            .select("partition", "offset", "ts", "key", "value"))
+    """The quarantined page-view records that are not JSON objects, raw, in their own table."""
+    malformed = load_views(spark, base_dir).where(~F.col("parsed")).select(*RECORD_COLUMNS)
+    return spark.read.schema(malformed.schema).parquet(write_table(malformed, new_work_dir(spark, "malformed_pageviews")))
 
 
 def run_dedupe_pageview_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -125,3 +125,9 @@ SELECT userid, pageid, count(*) AS views FROM views
 WHERE parsed AND userid IS NOT NULL AND pageid IS NOT NULL
 GROUP BY userid, pageid HAVING count(*) > 1
 """
+
+ROUTE_PAGEVIEW_TOPIC_SQL = "WITH " + VIEWS_CTE + """
+SELECT CASE WHEN usable THEN 'pageviews-by-user' ELSE 'pageviews-dead' END AS topic, partition, "offset",
+       encode(CASE WHEN usable THEN userid ELSE key END) AS key, encode(value) AS value
+FROM (SELECT *, parsed AND userid IS NOT NULL AND pageid IS NOT NULL AS usable FROM views)
+"""

@@ -6,11 +6,11 @@ value are skipped.  Tokens are described in ``streamfold.functions.text``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.functions.binary import long_be_bytes, utf8_bytes
-from streamfold.functions.text import (contains_ignore_case, lower_tokens, tokens,
+from streamfold.functions.text import (WORD_RUN, contains_ignore_case, lower_tokens, tokens,
                                        utf16_length)
 from streamfold.operators.aggregates import running_sum
 from streamfold.operators.tables import latest_per_key, time_bucket
@@ -24,6 +24,7 @@ TEXT_TOPIC = "text_records"
 SEARCH_WORD = "lantern"
 # Running counts split a word's occurrences into buckets of this length.
 COUNT_BUCKET_MS = 60_000
+KEYWORDS = 10
 
 
 def text_lines(records: DataFrame) -> DataFrame:
@@ -82,6 +83,22 @@ def word_count_records(counts: DataFrame) -> DataFrame:
     return counts.select(utf8_bytes("word").alias("key"), long_be_bytes("n").alias("value"))
 
 
+def document_keywords(documents: DataFrame, n: int = KEYWORDS) -> DataFrame:
+    """``doc_id, pos, word, n, score``: the ``n`` words that set each document apart.
+
+    A word scores its count in the document times ``ln(documents / documents with it)``.
+    """
+    texts = documents.where(F.col("text").isNotNull()).select("doc_id", F.lower("text").alias("text"))
+    total = texts.where(F.col("text").rlike(WORD_RUN)).count()
+    words = (texts.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(WORD_RUN), 0)).alias("word"))
+             .groupBy("doc_id", "word").agg(F.count("*").alias("n")))
+    spread = words.groupBy("word").agg(F.count("*").alias("documents"))
+    scored = words.join(spread, "word").withColumn("score", F.col("n") * F.ln(F.lit(total) / F.col("documents")))
+    best = Window.partitionBy("doc_id").orderBy(F.round("score", 9).desc(), "word")
+    return (scored.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= n)
+            .select("doc_id", "pos", "word", "n", "score"))
+
+
 # -- jobs over a folder of topics -------------------------------------------
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,3 +161,8 @@ def run_ingest_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     lines.select("doc_id", "line_no", F.lit(None).cast("string").alias("key"), "value") \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("doc_id", "line_no", "value")
+
+
+def run_document_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words that set each document apart from the others."""
+    return document_keywords(spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet"))

@@ -80,3 +80,20 @@ kept AS (
   SELECT doc_id, CASE WHEN p[len(p)] = '' THEN p[1:len(p) - 1] ELSE p END AS p FROM pieces)
 SELECT doc_id, CAST(unnest(range(len(p))) AS INTEGER) AS line_no, unnest(p) AS value FROM kept
 """
+
+DOCUMENT_KEYWORDS_SQL = """
+WITH occ AS (
+  SELECT doc_id, unnest(regexp_extract_all(lower(text), '[A-Za-z0-9_]+')) AS word FROM documents),
+tf AS (SELECT doc_id, word, count(*) AS n FROM occ GROUP BY ALL),
+df AS (SELECT word, count(*) AS d FROM tf GROUP BY word),
+scored AS (
+  SELECT doc_id, word, n, n * ln((SELECT count(DISTINCT doc_id) FROM tf) / d) AS score FROM tf JOIN df USING (word)),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, word) AS pos FROM scored)
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, word, n, score FROM placed WHERE pos <= 10
+"""
+
+WORD_TOPIC_SQL = "WITH lines AS (" + INGEST_TEXT_LINES_SQL + f"""),
+occ AS (SELECT unnest({tokens('lower(value)')}) AS word FROM lines)
+SELECT encode(word) AS key, unhex(lpad(printf('%X', count(*)), 16, '0')) AS value FROM occ GROUP BY word
+"""

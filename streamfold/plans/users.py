@@ -19,7 +19,7 @@ from streamfold.operators.aggregates import running_sum, windowed_sum
 from streamfold.operators.joins import asof_join, lookup_join
 from streamfold.operators.tables import latest_per_key, next_in_order, time_bucket
 from streamfold.plans.output import store_table
-from streamfold.plans.pageviews import load_views
+from streamfold.plans.pageviews import PART_MS, load_views, store_views
 from streamfold.session import new_work_dir
 from streamfold.sources.records import RECORD_COLUMNS, RECORD_ORDER, read_topic, topic_path
 from streamfold.sources.sinks import write_json_records, write_table
@@ -100,12 +100,11 @@ def pageviews_regions(female: DataFrame) -> DataFrame:
 def pageviews_regions_changelog(female: DataFrame) -> DataFrame:
     """Running count of each (gender, region, 30 s window) after each view, above one.
 
-    Each group is bounded by its 30-second window, so one running window per
-    group suffices.
+    A busy window is counted in parts, so that no task gets all of it.
     """
     rows = female.where(F.col("regionid").isNotNull()).withColumn(
-        "window_start", F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(REGION_WINDOW_MS)))
-    counted = running_sum(rows, ["gender", "regionid", "window_start"], RECORD_ORDER, "numusers")
+        "window_start", F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(REGION_WINDOW_MS))).withColumn("_b", time_bucket("ts", PART_MS))
+    counted = running_sum(rows, ["gender", "regionid", "window_start"], RECORD_ORDER, "numusers", bucket="_b")
     return (counted.where(F.col("numusers") > 1)
             .select("partition", "offset", "gender", "regionid", "window_start", "numusers"))
 
@@ -123,7 +122,7 @@ def load_user_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_pageviews_female(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pageviews_female(load_views(spark, base_dir), load_user_changes(spark, base_dir))
+    return pageviews_female(store_views(spark, base_dir), load_user_changes(spark, base_dir))
 
 
 def run_user_table_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,5 +183,5 @@ def run_pageview_user_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_pageview_user_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every parsing view joined to its user's version as of the view."""
-    joined = views_asof_users(load_views(spark, base_dir), load_user_changes(spark, base_dir))
+    joined = views_asof_users(store_views(spark, base_dir), load_user_changes(spark, base_dir))
     return joined.select("partition", "offset", "ts", "userid", "pageid", *PROFILE_COLUMNS)

@@ -43,6 +43,16 @@ def write_json_records(df: DataFrame, path: str, key: str | None = None) -> str:
     return path
 
 
+def between(records: DataFrame, start=None, end=None, time_col: str = "ts") -> DataFrame:
+    """The records with ``start <= ts < end``; either bound may be None (open)."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(time_col) >= F.lit(start))
+    if end is not None:
+        cond = cond & (F.col(time_col) < F.lit(end))
+    return records.where(cond)
+
+
 def land_segment(records: DataFrame, folder: str, start=None, end=None,
                  time_col: str = "ts") -> str:
     """Append the records with ``start <= ts < end`` to a topic folder.
@@ -51,10 +61,5 @@ def land_segment(records: DataFrame, folder: str, start=None, end=None,
     new files, so a file stream that runs after each landing receives the
     topic segment by segment in time order, the way a log would deliver it.
     """
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col(time_col) >= F.lit(start))
-    if end is not None:
-        cond = cond & (F.col(time_col) < F.lit(end))
-    records.where(cond).write.mode("append").parquet(folder)
+    between(records, start, end, time_col).write.mode("append").parquet(folder)
     return folder

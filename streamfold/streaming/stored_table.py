@@ -8,6 +8,8 @@ merges are idempotent and readers only ever see complete versions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,22 +17,22 @@ from pyspark.sql import types as T
 _PREFIX = "v="
 
 
-def has_success_marker(spark: SparkSession, path: str) -> bool:
-    """True when a completed Spark write left its ``_SUCCESS`` marker in ``path``."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless a completed write is already there.
+    """Write ``df`` to the folder ``path`` unless it is already there.
 
-    A micro-batch replayed after a failure has the same input and so the
-    same output; keeping the first completed write means stream readers of
-    the folder never see a batch twice.
+    The files are written under a hidden name beside it, and the whole folder is then
+    renamed.  A folder that exists is thus complete, and stream readers see a
+    micro-batch that is replayed after a failure exactly once.
     """
-    if not has_success_marker(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
+    context = df.sparkSession.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    fs = target.getFileSystem(context._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        return
+    staged = context._jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_staged-{uuid.uuid4().hex}")
+    df.write.parquet(staged.toString())
+    if not fs.rename(staged, target):
+        raise RuntimeError(f"could not move {staged} to {target}")
 
 
 class StoredTable:
@@ -45,15 +47,14 @@ class StoredTable:
         return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def versions(self) -> list[int]:
-        """Complete versions (those with a success marker), ascending."""
+        """Complete versions, ascending."""
         jvm, root, fs = self._fs()
         if not fs.exists(root):
             return []
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith(_PREFIX) and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if name.startswith(_PREFIX):
                 found.append(int(name[len(_PREFIX):]))
         return sorted(found)
 
@@ -68,7 +69,7 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(self._version_path(vs[-1]))
 
     def write(self, batch_id: int, df: DataFrame, keys: list[str] | None = None) -> None:
-        """Write ``df`` as version ``batch_id`` (replacing a partial earlier attempt)."""
+        """Write ``df`` as version ``batch_id``, unless an earlier attempt finished it."""
         out = df.select(*self.schema.fieldNames())
         if keys:
             out = out.repartition(*keys)

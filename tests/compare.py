@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TOPICS = ["pageview_records", "text_records", "user_records", "account_records",
-          "profile_records", "purchase_records", "documents", "pages"]
+          "profile_records", "purchase_records", "mobile_pageview_records", "documents", "pages"]
 
 
 def norm(v):
@@ -17,6 +17,8 @@ def norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, float):
+        return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -5,8 +5,10 @@ import os
 import pytest
 
 from streamfold.plans import (accounts, accounts_sql, pageviews, pageviews_sql, profiles,
-                              profiles_sql, text, text_sql, users, users_sql)
+                              profiles_sql, text, text_sql, upkeep, upkeep_sql, users, users_sql,
+                              visits, visits_sql)
 from streamfold.streaming import jobs as stream_jobs
+from streamfold.streaming import topics
 from tests.compare import assert_same
 
 BATCH = [
@@ -52,6 +54,14 @@ BATCH = [
     (users.run_pageviews_regions_changelog, users_sql.PAGEVIEWS_REGIONS_CHANGELOG_SQL),
     (users.run_pageview_user_lookup, users_sql.PAGEVIEW_USER_LOOKUP_SQL),
     (users.run_pageview_user_asof, users_sql.PAGEVIEW_USER_ASOF_SQL),
+    (text.run_document_keywords, text_sql.DOCUMENT_KEYWORDS_SQL),
+    (visits.run_user_sessions, visits_sql.USER_SESSIONS_SQL),
+    (visits.run_page_transitions, visits_sql.PAGE_TRANSITIONS_SQL),
+    (visits.run_views_per_user_daily, visits_sql.VIEWS_PER_USER_DAILY_SQL),
+    (visits.run_daily_retention, visits_sql.DAILY_RETENTION_SQL),
+    (visits.run_daily_region_report, visits_sql.DAILY_REGION_REPORT_SQL),
+    (upkeep.run_audit_topics, upkeep_sql.AUDIT_TOPICS_SQL),
+    (upkeep.run_erase_deleted_users, upkeep_sql.ERASE_DELETED_USERS_SQL),
 ]
 
 STREAMS = [
@@ -66,6 +76,8 @@ STREAMS = [
     (stream_jobs.run_pageviews_female_stream, users_sql.PAGEVIEWS_FEMALE_SQL),
     (stream_jobs.run_pageviews_female_like_89_stream, users_sql.PAGEVIEWS_FEMALE_LIKE_89_SQL),
     (stream_jobs.run_pageviews_regions_table, users_sql.PAGEVIEWS_REGIONS_SQL),
+    (topics.run_first_pageids_stream, pageviews_sql.FIRST_PAGEIDS_SQL),
+    (topics.run_route_pageview_topic, pageviews_sql.ROUTE_PAGEVIEW_TOPIC_SQL),
 ]
 
 
@@ -87,3 +99,9 @@ def test_stream_job_matches_sql(spark, data_root, folder, case):
     job, sql = case
     data = os.path.join(data_root, folder)
     assert_same(job(spark, data, segments=3), data, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_documents_reach_the_word_topic(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    assert_same(topics.run_documents_to_word_topic(spark, data), data, text_sql.WORD_TOPIC_SQL)

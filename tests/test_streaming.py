@@ -138,3 +138,30 @@ def test_replay_delivers_late_records_late(spark, tmp_path):
     got = jobs.run_late_window_updates(spark, str(tmp_path), slices=10).collect()
     found = {(r["window_start"] // 1000 - int(at(0).timestamp())) // hour for r in got}
     assert found == set(times) - {36}
+
+
+def test_first_views_come_from_several_batches_and_end_the_query(spark):
+    from streamfold.streaming.topics import FirstViews
+    work = new_work_dir(spark, "test_first_views")
+
+    def land(*rows):
+        records(spark, rows).write.mode("append").parquet(f"{work}/views")
+
+    land((0, 0, 0, None, _view("a")), (0, 1, 1, None, "oops"))
+    first = FirstViews(spark, f"{work}/first")
+    query = first.start(spark.readStream.schema(RECORD_SCHEMA).parquet(f"{work}/views"), f"{work}/checkpoint")
+    query.processAllAvailable()
+    assert query.isActive
+    land((0, 2, 2, None, _view("b")), (0, 3, 3, None, _view("c")), (0, 4, 4, None, _view("d")))
+    assert query.awaitTermination(60)
+    assert sorted(map(tuple, first.read().collect())) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_half_written_folders_are_never_seen(spark):
+    from streamfold.streaming.stored_table import write_once
+    work = new_work_dir(spark, "test_write_once")
+    # What a write that was cut off leaves behind.
+    spark.range(5).write.parquet(f"{work}/out/_staged-0")
+    for rows in (3, 4):
+        write_once(spark.range(rows), f"{work}/out/batch-0")
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/out").count() == 3
