@@ -5,6 +5,7 @@ import os
 import pytest
 
 from streamfold.plans import accounts, pageviews, profiles, text, users
+from tests.records import records
 
 JOBS = [text.run_word_count_changelog, text.run_all_words, pageviews.run_views_per_minute_changelog,
         pageviews.run_latest_page_by_user, accounts.run_last_page_cancellation_counts,
@@ -34,3 +35,17 @@ def test_windows_are_partitioned(spark, data_root):
     df = text.run_word_count_changelog(spark, os.path.join(data_root, "sf0.01"))
     plan = _plan(df)
     assert "SinglePartition" not in plan
+
+
+def test_a_busy_minute_is_counted_in_parts(spark):
+    rows = [(0, i, i * 0.02, None, '{"userid": "u", "pageid": "p"}') for i in range(500)]
+    counted = pageviews.views_per_minute_changelog(pageviews.parse_views(records(spark, rows)))
+    assert [r.views for r in counted.orderBy("offset").collect()] == list(range(1, 501))
+    windows = [line for line in _plan(counted).splitlines() if "Window [" in line and "_in_bucket" in line]
+    assert windows and all("_b#" in line for line in windows)
+
+
+def test_asof_jobs_parse_views_once(spark, data_root):
+    files = users.run_pageview_user_asof(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert any("typed_pageviews" in f for f in files)
+    assert not any("pageview_records" in f for f in files)

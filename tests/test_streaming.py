@@ -165,3 +165,15 @@ def test_half_written_folders_are_never_seen(spark):
     for rows in (3, 4):
         write_once(spark.range(rows), f"{work}/out/batch-0")
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/out").count() == 3
+
+
+def test_stream_jobs_take_broker_rows(spark):
+    from streamfold.sources.kafka import from_kafka
+    work = new_work_dir(spark, "test_broker_rows")
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    rows = [(None, line.encode(), "lines", 0, i, T0, 0) for i, line in enumerate(["a b", "b"])]
+    spark.createDataFrame(rows, schema).write.parquet(f"{work}/topic")
+    lines = from_kafka(spark.readStream.schema(schema).parquet(f"{work}/topic"))
+    run_available(word_count_stream(spark, lines, f"{work}/out", f"{work}/checkpoint"))
+    totals = fold_updates(spark, f"{work}/out", ["word"], spark.createDataFrame([], "word string, n bigint").schema)
+    assert {r.word: r.n for r in totals.collect()} == {"a": 1, "b": 2}
