@@ -5,6 +5,8 @@ from another place and sorts all documents by what it reads, so similar document
 come to stand together.  Neighbours that share a long enough prefix are candidates;
 where many documents crowd together, only those with longer common prefixes are
 near enough in the order to be compared, which adapts the depth to each region.
+Documents that run out of reach in a crowded region are looked up exactly among all
+documents of that region, by the rarest of their shingles.
 
 Candidates are confirmed on their full shingle sets.  Documents with equal sets are
 one class from the start, and once two documents are in one component no further
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.llm.components import connected_components, stored
@@ -100,7 +102,11 @@ def add_sketches(documents: DataFrame, width: int) -> DataFrame:
 
 
 def forest_candidates(sketches: DataFrame) -> DataFrame:
-    """``a, b, estimate``: neighbours in some sorted order, with a < b, once each.
+    """``a, b, estimate, region``: neighbours in some sorted order, with a < b, once each.
+
+    A row with a ``region`` (the prefix that its documents share) and no ``b`` says that
+    ``a`` may have more neighbours there than it was compared with: its ``estimate`` is 0
+    if it ran out of reach, and 1 if it stopped because it seemed to have found enough.
 
     Ranges of the order are dealt out to tasks.  A pair that a border parts is still
     found in the other trees, whose borders lie elsewhere.
@@ -122,17 +128,24 @@ def forest_candidates(sketches: DataFrame) -> DataFrame:
             keys = np.concatenate([keys, fresh])
             docs = np.concatenate([docs, batch.column("doc_id").to_numpy()])
             tree = np.concatenate([tree, batch.column("tree").to_numpy()])
+            pairs, cut, content = _neighbours(keys, docs, tree, old)
+            open_rows = np.concatenate([cut, content])
+            n, m, names = len(pairs[0]), len(open_rows), ["a", "b", "estimate", "region"]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), pa.nulls(n, pa.binary())], names)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in _neighbours(keys, docs, tree, old)], ["a", "b", "estimate"])
+                [pa.array(docs[open_rows]), pa.nulls(m, pa.int64()), pa.array(np.repeat([0.0, 1.0], [len(cut), len(content)])),
+                 pa.array([k.tobytes() for k in keys[open_rows, :SHARED_PREFIX].astype(">u2")], pa.binary())], names)
             keys, docs, tree = keys[-REACH:], docs[-REACH:], tree[-REACH:]
 
-    return ordered.mapInArrow(scan, "a long, b long, estimate double") \
-        .groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
+    return ordered.mapInArrow(scan, "a long, b long, estimate double, region binary") \
+        .groupBy("a", "b", "region").agg(F.max("estimate").alias("estimate"))
 
 
-def _neighbours(keys: np.ndarray, docs: np.ndarray, tree: np.ndarray, old: int) -> list[np.ndarray]:
+def _neighbours(keys: np.ndarray, docs: np.ndarray, tree: np.ndarray, old: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Pairs of each row from ``old`` on with the rows up to ``REACH`` before it.
 
+    Also the rows cut off there, and those that stopped at neighbours that are only probable.
+
     A row looks back until it meets a neighbour that is sure to be similar, or
     ``ENOUGH`` that probably are: what lies beyond is theirs to find.
     """
@@ -149,11 +162,61 @@ def _neighbours(keys: np.ndarray, docs: np.ndarray, tree: np.ndarray, old: int)
         likely = estimate >= LEAST_ESTIMATE
         one, other = docs[looking[likely]], docs[looking[likely] - k]
         found.append((np.minimum(one, other), np.maximum(one, other), estimate[likely]))
-        partners[looking] += np.where(estimate >= SURE_ESTIMATE, ENOUGH, estimate >= PROBABLE_ESTIMATE).astype(np.int8)
+        partners[looking] += np.where(estimate >= SURE_ESTIMATE, ENOUGH + 1, estimate >= PROBABLE_ESTIMATE).astype(np.int8)
         looking = looking[partners[looking] < ENOUGH]
+    content = np.flatnonzero(partners == ENOUGH)
     if not found:
-        return [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-    return [np.concatenate(x) for x in zip(*found)]
+        return [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)], looking, content
+    return [np.concatenate(x) for x in zip(*found)], looking, content
+
+
+def still_open(regions: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``regions`` whose document was cut off, or is in too small a component
+    for the neighbours at which it stopped to have been similar."""
+    large = groups.groupBy("component").count().where(F.col("count") > ENOUGH)
+    settled = groups.join(large, "component").select(F.col("node").alias("a"), F.lit(True).alias("settled"))
+    return regions.join(settled, "a", "left").where("estimate = 0 or settled is null").select("a", "region")
+
+
+def crowded_documents(sketches: DataFrame, cut: DataFrame) -> DataFrame:
+    """``doc_id, cut`` of all documents in the regions of ``cut`` (``a, region``)."""
+    places = sketches.select("doc_id", F.explode(F.array(*(
+        F.expr(f"substring(sketch, {2 * STEP * tree + 1}, {2 * SHARED_PREFIX})") for tree in range(TREES)))).alias("region"))
+    members = places.join(cut.select("region").distinct(), "region", "left_semi").select("doc_id").distinct()
+    own = cut.select(F.col("a").alias("doc_id"), F.lit(True).alias("cut")).distinct()
+    return members.join(own, "doc_id", "left").select("doc_id", F.coalesce("cut", F.lit(False)).alias("cut"))
+
+
+def crowded_candidates(crowded: DataFrame, texts: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """``a, b`` pairs of a cut-off document and any other crowded one that can be similar enough.
+
+    Similar sets share one at least of their rarest shingles, of which each has one more
+    than it may lack, so no pair is missed.  Documents of one component are not paired.
+    """
+    def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordHashes()
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), width, known).view(np.int64) for t in batch]
+            yield pa.array(sets, pa.list_(pa.int64()))
+
+    shingles_of.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    listed = F.arrow_udf(shingles_of, "array<long>").asNondeterministic()
+    sets = texts.join(crowded, "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .select("doc_id", "cut", F.coalesce("component", "doc_id").alias("component"),
+                F.xxhash64("text").alias("version"), listed("text").alias("set"))
+    shingles = stored(sets.select("doc_id", "cut", "component", "version", F.size("set").alias("n"),
+                                  F.explode("set").alias("shingle")), "shingles", TEXTS_AT_ONCE)
+    # Rows may repeat, and one doc_id may stand before several texts.
+    rarest = Window.partitionBy("doc_id", "version").orderBy("documents", "shingle")
+    chosen = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("documents")), "shingle") \
+        .withColumn("rank", F.dense_rank().over(rarest)) \
+        .where((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("documents") > 1))
+    chosen = stored(chosen.select("doc_id", "cut", "component", "n", "shingle"), "rare_shingles")
+    one, other = chosen.where("cut").alias("one"), chosen.alias("other")
+    return one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
+                    & (F.col("one.component") != F.col("other.component"))
+                    & (100 * F.least("one.n", "other.n") >= percent * F.greatest("one.n", "other.n"))) \
+        .select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b")).distinct()
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -190,13 +253,21 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     known = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = known.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("sketch").alias("sketch"))
     firsts = stored(classes, "set_classes")
-    pairs = stored(forest_candidates(firsts.select(F.col("first").alias("doc_id"), "sketch")), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sketched = firsts.select(F.col("first").alias("doc_id"), "sketch")
+    candidates = stored(forest_candidates(sketched), "candidates")
+    pairs = candidates.where("region is null").select("a", "b", "estimate")
+    regions = candidates.where("region is not null").select("a", "region", "estimate")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")) \
+        .unionAll(crowded_documents(sketched, regions).select("doc_id")).distinct()
     # Joins with texts are merge joins at every size, so that time and disk grow evenly.
     texts = stored(rows.hint("merge").join(wanted, "doc_id", "left_semi"), "texts")
 
     links, groups = None, None
     for turn in range(STAR_ROUNDS + 1):
+        if turn == STAR_ROUNDS:
+            crowded = crowded_documents(sketched, stored(still_open(regions, groups), "crowded_regions"))
+            rest = crowded_candidates(crowded, texts, groups, width, percent)
+            pairs = pairs.select("a", "b").unionAll(rest).distinct().withColumn("estimate", F.lit(0.0))
         if groups is not None:
             pairs = stored(_across(pairs, groups), "candidates")
         chosen = pairs.withColumns({"x": F.col("a"), "y": F.col("b")}) if groups is None else pairs

@@ -28,6 +28,22 @@ def test_components_of_chains_stars_and_loops(spark):
     assert {r["node"]: r["component"] for r in got.collect()} == component_of(e for e in edges if e[0] is not None)
 
 
+def groups_by_brute_force(texts):
+    sets = []
+    for text in texts:
+        w = (text or "").lower().split()
+        sets.append({tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
+    links = [(i, i) for i in range(len(texts))] + [
+        (i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if x and y and 100 * len(x & y) >= 80 * len(x | y)]
+    low = component_of(links)
+    return {i: (len(s), low[i], low[i] == i) for i, s in enumerate(sets)}
+
+
+def found_groups(df):
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"])
+            for r in near_duplicates.near_duplicate_groups(df, width=4).collect()}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     texts = [None, "", "  ", "one two", "ONE two", "one two three"]
@@ -38,18 +54,22 @@ def test_near_duplicates_equal_brute_force(spark):
             for _ in range(rng.randint(0, 4)):
                 copy[rng.randrange(len(copy))] = rng.choice(WORDS)
             texts.append(" ".join(copy))
-    sets = []
-    for text in texts:
-        w = (text or "").lower().split()
-        sets.append({tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
-    links = [(i, i) for i in range(len(texts))] + [
-        (i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if x and y and 100 * len(x & y) >= 80 * len(x | y)]
-    want = component_of(links)
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, component string")
-    got = near_duplicates.near_duplicate_groups(df, width=4).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {
-        i: (len(s), want[i], want[i] == i) for i, s in enumerate(sets)}
+    assert found_groups(spark.createDataFrame(rows, "doc_id long, text string, component string")) == groups_by_brute_force(texts)
+
+
+def test_pairs_in_a_crowd_of_documents_that_share_a_passage(spark):
+    rng = random.Random(6)
+    passage, texts = rng.choices(WORDS, k=171), []
+    for i in range(500):
+        own = rng.choices(WORDS, k=29)
+        texts.append(" ".join(passage + own))
+        if i % 3 == 0:
+            texts.append(" ".join(passage + own[:13] + rng.choices(WORDS, k=16)))
+    rng.shuffle(texts)
+    want = groups_by_brute_force(texts)
+    assert sum(not kept for _, _, kept in want.values()) == 167
+    assert found_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == want
 
 
 def test_archives_read_back_as_written(spark, data_root):
