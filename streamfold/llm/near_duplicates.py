@@ -39,6 +39,7 @@ STAR_ROUNDS = 2
 CACHE_WORDS = 300_000
 BLOCK = 1 << 14
 TEXTS_AT_ONCE = 500
+PARITY_BITS = 1024
 
 _random = np.random.default_rng(20)
 PLACES = _random.integers(1, 2 ** 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -85,6 +86,12 @@ def sketch(shingles: np.ndarray) -> bytes:
     return ((least * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48)).astype(">u2").tobytes()
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """``PARITY_BITS`` bits, each telling whether an odd number of the shingles falls on it."""
+    places = (shingles >> np.uint64(32)).astype(np.int64) % PARITY_BITS
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).view(np.int64)
+
+
 def add_sketches(documents: DataFrame, width: int) -> DataFrame:
     """``doc_id, n_shingles, digest, sketch`` of every text; equal sets have equal digests."""
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -192,30 +199,38 @@ def crowded_candidates(crowded: DataFrame, texts: DataFrame, groups: DataFrame,
 
     Similar sets share one at least of their rarest shingles, of which each has one more
     than it may lack, so no pair is missed.  Documents of one component are not paired.
+    Nor are sets whose parities differ in more places than similar sets can differ in
+    shingles: each shingle that only one of them holds turns one bit.
     """
     def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordHashes()
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width, known).view(np.int64) for t in batch]
-            yield pa.array(sets, pa.list_(pa.int64()))
+            sets = [shingle_set(t.as_py(), width, known) for t in batch]
+            yield pa.StructArray.from_arrays(
+                [pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                 pa.array([parity(x) for x in sets], pa.list_(pa.int64()))], ["set", "parity"])
 
     shingles_of.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    listed = F.arrow_udf(shingles_of, "array<long>").asNondeterministic()
+    listed = F.arrow_udf(shingles_of, "set array<long>, parity array<long>").asNondeterministic()
     sets = texts.join(crowded, "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select("doc_id", "cut", F.coalesce("component", "doc_id").alias("component"),
-                F.xxhash64("text").alias("version"), listed("text").alias("set"))
-    shingles = stored(sets.select("doc_id", "cut", "component", "version", F.size("set").alias("n"),
-                                  F.explode("set").alias("shingle")), "shingles", TEXTS_AT_ONCE)
+                F.xxhash64("text").alias("version"), listed("text").alias("s"))
+    sets = stored(sets.select("doc_id", "cut", "component", "version", "s.*").withColumn("n", F.size("set")),
+                  "shingle_sets", TEXTS_AT_ONCE)
+    shingles = sets.select("doc_id", "cut", "component", "version", "n", "parity", F.explode("set").alias("shingle"))
     # Rows may repeat, and one doc_id may stand before several texts.
     rarest = Window.partitionBy("doc_id", "version").orderBy("documents", "shingle")
     chosen = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("documents")), "shingle") \
         .withColumn("rank", F.dense_rank().over(rarest)) \
         .where((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("documents") > 1))
-    chosen = stored(chosen.select("doc_id", "cut", "component", "n", "shingle"), "rare_shingles")
+    chosen = stored(chosen.select("doc_id", "cut", "component", "n", "parity", "shingle"), "rare_shingles")
     one, other = chosen.where("cut").alias("one"), chosen.alias("other")
+    apart = sum((F.bit_count(F.col("one.parity")[i].bitwiseXOR(F.col("other.parity")[i])) for i in range(PARITY_BITS // 64)),
+                F.lit(0))
     return one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
                     & (F.col("one.component") != F.col("other.component"))
-                    & (100 * F.least("one.n", "other.n") >= percent * F.greatest("one.n", "other.n"))) \
+                    & (100 * F.least("one.n", "other.n") >= percent * F.greatest("one.n", "other.n"))
+                    & (apart * (100 + percent) <= (F.col("one.n") + F.col("other.n")) * (100 - percent))) \
         .select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b")).distinct()
 
 
