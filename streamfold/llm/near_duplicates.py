@@ -223,12 +223,16 @@ def crowded_candidates(crowded: DataFrame, texts: DataFrame, groups: DataFrame,
     chosen = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("documents")), "shingle") \
         .withColumn("rank", F.dense_rank().over(rarest)) \
         .where((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("documents") > 1))
-    chosen = stored(chosen.select("doc_id", "cut", "component", "n", "parity", "shingle"), "rare_shingles")
+    chosen = stored(chosen.select("doc_id", "cut", "component", "n", "parity", "shingle", "rank"), "rare_shingles")
     one, other = chosen.where("cut").alias("one"), chosen.alias("other")
     apart = sum((F.bit_count(F.col("one.parity")[i].bitwiseXOR(F.col("other.parity")[i])) for i in range(PARITY_BITS // 64)),
                 F.lit(0))
+    # Where a pair meets first, both sets must have enough shingles left to be similar.
+    left = 1 + F.least(F.col("one.n") - F.col("one.rank"), F.col("other.n") - F.col("other.rank"))
     return one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
                     & (F.col("one.component") != F.col("other.component"))
+                    & (~F.col("other.cut") | (F.col("one.doc_id") < F.col("other.doc_id")))
+                    & (left * (100 + percent) >= (F.col("one.n") + F.col("other.n")) * percent)
                     & (100 * F.least("one.n", "other.n") >= percent * F.greatest("one.n", "other.n"))
                     & (apart * (100 + percent) <= (F.col("one.n") + F.col("other.n")) * (100 - percent))) \
         .select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b")).distinct()
