@@ -5,8 +5,9 @@ from another place and sorts all documents by what it reads, so similar document
 come to stand together.  Neighbours that share a long enough prefix are candidates;
 where many documents crowd together, only those with longer common prefixes are
 near enough in the order to be compared, which adapts the depth to each region.
-Documents that run out of reach in a crowded region are looked up exactly among all
-documents of that region, by the rarest of their shingles.
+Documents that stop looking before the end of their region, out of reach or because
+they met a copy, are looked up exactly among all documents of that region which are not
+yet in their component, by the rarest of their shingles.
 
 Candidates are confirmed on their full shingle sets.  Documents with equal sets are
 one class from the start, and once two documents are in one component no further
@@ -112,8 +113,7 @@ def forest_candidates(sketches: DataFrame) -> DataFrame:
     """``a, b, estimate, region``: neighbours in some sorted order, with a < b, once each.
 
     A row with a ``region`` (the prefix that its documents share) and no ``b`` says that
-    ``a`` may have more neighbours there than it was compared with: its ``estimate`` is 0
-    if it ran out of reach, and 1 if it stopped because it seemed to have found enough.
+    ``a`` may have more neighbours there than it was compared with.
 
     Ranges of the order are dealt out to tasks.  A pair that a border parts is still
     found in the other trees, whose borders lie elsewhere.
@@ -135,12 +135,11 @@ def forest_candidates(sketches: DataFrame) -> DataFrame:
             keys = np.concatenate([keys, fresh])
             docs = np.concatenate([docs, batch.column("doc_id").to_numpy()])
             tree = np.concatenate([tree, batch.column("tree").to_numpy()])
-            pairs, cut, content = _neighbours(keys, docs, tree, old)
-            open_rows = np.concatenate([cut, content])
+            pairs, open_rows = _neighbours(keys, docs, tree, old)
             n, m, names = len(pairs[0]), len(open_rows), ["a", "b", "estimate", "region"]
             yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), pa.nulls(n, pa.binary())], names)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[open_rows]), pa.nulls(m, pa.int64()), pa.array(np.repeat([0.0, 1.0], [len(cut), len(content)])),
+                [pa.array(docs[open_rows]), pa.nulls(m, pa.int64()), pa.nulls(m, pa.float64()),
                  pa.array([k.tobytes() for k in keys[open_rows, :SHARED_PREFIX].astype(">u2")], pa.binary())], names)
             keys, docs, tree = keys[-REACH:], docs[-REACH:], tree[-REACH:]
 
@@ -148,13 +147,12 @@ def forest_candidates(sketches: DataFrame) -> DataFrame:
         .groupBy("a", "b", "region").agg(F.max("estimate").alias("estimate"))
 
 
-def _neighbours(keys: np.ndarray, docs: np.ndarray, tree: np.ndarray, old: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+def _neighbours(keys: np.ndarray, docs: np.ndarray, tree: np.ndarray, old: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Pairs of each row from ``old`` on with the rows up to ``REACH`` before it.
 
-    Also the rows cut off there, and those that stopped at neighbours that are only probable.
-
     A row looks back until it meets a neighbour that is sure to be similar, or
-    ``ENOUGH`` that probably are: what lies beyond is theirs to find.
+    ``ENOUGH`` that probably are.  Also returned are the rows that stopped there or were
+    cut off by ``REACH``: they may be similar to documents further back.
     """
     found, partners = [], np.zeros(len(docs), dtype=np.int8)
     looking = np.arange(old, len(docs))
@@ -171,34 +169,42 @@ def _neighbours(keys: np.ndarray, docs: np.ndarray, tree: np.ndarray, old: int)
         found.append((np.minimum(one, other), np.maximum(one, other), estimate[likely]))
         partners[looking] += np.where(estimate >= SURE_ESTIMATE, ENOUGH + 1, estimate >= PROBABLE_ESTIMATE).astype(np.int8)
         looking = looking[partners[looking] < ENOUGH]
-    content = np.flatnonzero(partners == ENOUGH)
+    open_rows = np.concatenate([looking, np.flatnonzero(partners >= ENOUGH)])
     if not found:
-        return [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)], looking, content
-    return [np.concatenate(x) for x in zip(*found)], looking, content
-
+        return [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)], open_rows
+    return [np.concatenate(x) for x in zip(*found)], open_rows
 
-def still_open(regions: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``regions`` whose document was cut off, or is in too small a component
-    for the neighbours at which it stopped to have been similar."""
-    large = groups.groupBy("component").count().where(F.col("count") > ENOUGH)
-    settled = groups.join(large, "component").select(F.col("node").alias("a"), F.lit(True).alias("settled"))
-    return regions.join(settled, "a", "left").where("estimate = 0 or settled is null").select("a", "region")
 
-
-def crowded_documents(sketches: DataFrame, cut: DataFrame) -> DataFrame:
-    """``doc_id, cut`` of all documents in the regions of ``cut`` (``a, region``)."""
+def region_members(sketches: DataFrame, regions: DataFrame) -> DataFrame:
+    """``region, doc_id`` of all documents in the regions of ``regions``."""
     places = sketches.select("doc_id", F.explode(F.array(*(
         F.expr(f"substring(sketch, {2 * STEP * tree + 1}, {2 * SHARED_PREFIX})") for tree in range(TREES)))).alias("region"))
-    members = places.join(cut.select("region").distinct(), "region", "left_semi").select("doc_id").distinct()
-    own = cut.select(F.col("a").alias("doc_id"), F.lit(True).alias("cut")).distinct()
-    return members.join(own, "doc_id", "left").select("doc_id", F.coalesce("cut", F.lit(False)).alias("cut"))
+    return places.join(regions.select("region").distinct(), "region", "left_semi")
+
+
+def crowded_documents(sketches: DataFrame, regions: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id, cut`` of the documents in ``regions`` (``a, region``) that span several components.
+
+    Where all documents of a region are in one component already, there is nothing to link.
+    ``cut`` marks those that may have more neighbours than they were compared with.
+    """
+    members = region_members(sketches, regions) \
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .select("region", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low <> high").select("region")
+    own = regions.join(mixed, "region").select(F.col("a").alias("doc_id"), F.lit(True).alias("cut")).distinct()
+    return members.join(mixed, "region").select("doc_id").distinct() \
+        .join(own, "doc_id", "left").select("doc_id", F.coalesce("cut", F.lit(False)).alias("cut"))
 
 
 def crowded_candidates(crowded: DataFrame, texts: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """``a, b`` pairs of a cut-off document and any other crowded one that can be similar enough.
 
     Similar sets share one at least of their rarest shingles, of which each has one more
-    than it may lack, so no pair is missed.  Documents of one component are not paired.
+    than it may lack, so no pair is missed.  Documents of one component are not paired, and
+    shingles found in one component only count as the rarest: a document with more of them
+    than it may lack is similar to none outside.
     Nor are sets whose parities differ in more places than similar sets can differ in
     shingles: each shingle that only one of them holds turns one bit.
     """
@@ -219,10 +225,12 @@ def crowded_candidates(crowded: DataFrame, texts: DataFrame, groups: DataFrame,
                   "shingle_sets", TEXTS_AT_ONCE)
     shingles = sets.select("doc_id", "cut", "component", "version", "n", "parity", F.explode("set").alias("shingle"))
     # Rows may repeat, and one doc_id may stand before several texts.
-    rarest = Window.partitionBy("doc_id", "version").orderBy("documents", "shingle")
-    chosen = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("documents")), "shingle") \
+    rarest = Window.partitionBy("doc_id", "version").orderBy("shared", "documents", "shingle")
+    spread = shingles.groupBy("shingle").agg(
+        F.count("*").alias("documents"), (F.min("component") != F.max("component")).alias("shared"))
+    chosen = shingles.join(spread, "shingle") \
         .withColumn("rank", F.dense_rank().over(rarest)) \
-        .where((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("documents") > 1))
+        .where((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & F.col("shared"))
     chosen = stored(chosen.select("doc_id", "cut", "component", "n", "parity", "shingle", "rank"), "rare_shingles")
     one, other = chosen.where("cut").alias("one"), chosen.alias("other")
     apart = sum((F.bit_count(F.col("one.parity")[i].bitwiseXOR(F.col("other.parity")[i])) for i in range(PARITY_BITS // 64)),
@@ -275,16 +283,16 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     sketched = firsts.select(F.col("first").alias("doc_id"), "sketch")
     candidates = stored(forest_candidates(sketched), "candidates")
     pairs = candidates.where("region is null").select("a", "b", "estimate")
-    regions = candidates.where("region is not null").select("a", "region", "estimate")
+    regions = candidates.where("region is not null").select("a", "region")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")) \
-        .unionAll(crowded_documents(sketched, regions).select("doc_id")).distinct()
+        .unionAll(region_members(sketched, regions).select("doc_id")).distinct()
     # Joins with texts are merge joins at every size, so that time and disk grow evenly.
     texts = stored(rows.hint("merge").join(wanted, "doc_id", "left_semi"), "texts")
 
     links, groups = None, None
     for turn in range(STAR_ROUNDS + 1):
         if turn == STAR_ROUNDS:
-            crowded = crowded_documents(sketched, stored(still_open(regions, groups), "crowded_regions"))
+            crowded = stored(crowded_documents(sketched, regions, groups), "crowded")
             rest = crowded_candidates(crowded, texts, groups, width, percent)
             pairs = pairs.select("a", "b").unionAll(rest).distinct().withColumn("estimate", F.lit(0.0))
         if groups is not None:

@@ -72,6 +72,22 @@ def test_pairs_in_a_crowd_of_documents_that_share_a_passage(spark):
     assert found_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == want
 
 
+def test_few_links_join_two_families_of_near_copies(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(12):
+        base = rng.choices(WORDS, k=300)
+        for family in (base, base[:20] + rng.choices(WORDS, k=27) + base[47:]):
+            for _ in range(40):
+                copy = list(family)
+                copy[rng.randrange(100, 300)] = rng.choice(WORDS)
+                texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    want = groups_by_brute_force(texts)
+    assert 12 < sum(kept for _, _, kept in want.values()) < 24
+    assert found_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == want
+
+
 def test_archives_read_back_as_written(spark, data_root):
     assert assert_same(warc.run_write_warc(spark, f"{data_root}/odd"), f"{data_root}/odd", warc.WARC_RECORDS_SQL)
 
