@@ -1,14 +1,14 @@
 """Finding benchmark items inside training documents.
 
-A document is read through windows as long as an item.  Windows and items get SimHash
-fingerprints, which are looked up by blocks of bits: with one block more than the
-radius, two fingerprints within the radius agree in a block at least, so none is missed.
-Candidates are then confirmed by the exact similarity of their word shingles, weighted
-by their letters.
-
-A window can only be similar enough if it holds one of a few shingles of the item
-(together they weigh more than may be missing).  Windows are laid where the longest word
-of such a shingle stands, which leaves out no window that could pass.
+A document is read through windows as long as an item.  A window can only be similar
+enough if it holds one of a few shingles of the item (together they weigh more than may
+be missing).  Windows are laid where the longest word of such a shingle stands, and each
+is compared with the items for which it was laid by the exact similarity of their word
+shingles, weighted by their letters.  Around windows that come near, shifted ones are tried.
+
+SimHash fingerprints tell how far a window found is from its item.  They do not choose
+the windows: at one and the same similarity their distance varies widely, so any limit
+on it would lose some.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 11
 BITS = 64
 
 
@@ -51,36 +50,38 @@ def simhash(words: Column) -> Column:
                        lambda done, at: F.shiftleft(done, 1).bitwiseOR(bit(at)))
 
 
-def blocks_of(fingerprint: Column, radius: int) -> Column:
-    """``radius + 1`` blocks of bits that together cover the fingerprint."""
-    edges = [i * BITS // (radius + 1) for i in range(radius + 2)]
-    return F.array(*(F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, a)
-                              .bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"))
-                     for i, (a, b) in enumerate(zip(edges, edges[1:]))))
-
-
 def _anchors(items: DataFrame, similarity: float) -> DataFrame:
-    """``word, back, n_words``: where to lay a window of ``n_words`` when ``word`` is met.
+    """``word, back, n_words, version``: where to lay a window for an item when ``word`` is met.
 
     Shingles are taken by their longest word, longest first, until those left out weigh
-    less than a similar window must share.
+    less than a similar window must share.  A repeated shingle weighs once.
     """
-    placed = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - (SHINGLE - 1), F.lit(1))), lambda i: F.struct(
-        F.array_max(F.transform(F.slice("words", i, SHINGLE), lambda w, k: F.struct(
-            F.length(w).alias("letters"), w.alias("word"), (i + k - 1).cast("int").alias("back")))).alias("top"),
-        F.length(F.array_join(F.slice("words", i, SHINGLE), " ")).alias("weight")))
+    every = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - (SHINGLE - 1), F.lit(1))),
+                        lambda i: F.array_join(F.slice("words", i, SHINGLE), " "))
+    placed = F.transform("every", lambda shingle, i: F.struct(
+        F.array_max(F.transform(F.slice("words", i + 1, SHINGLE), lambda w, k: F.struct(
+            F.length(w).alias("letters"), w.alias("word"), (i + k).cast("int").alias("back")))).alias("top"),
+        F.when(F.array_position("every", shingle) == i + 1, F.length(shingle)).otherwise(0).alias("weight")))
     ordered = F.reverse(F.array_sort(placed))
     start = F.struct(F.lit(0).alias("held"), F.array().cast(
         "array<struct<letters:int,word:string,back:int>>").alias("tops"))
     enough = F.col("weight") * (1 - similarity)
     chosen = F.aggregate("ordered", start, lambda done, s: F.when(done.held > enough, done).otherwise(F.struct(
         (done.held + s.weight).alias("held"), F.array_append(done.tops, s.top).alias("tops"))))
-    return items.withColumn("ordered", ordered).select("n_words", F.explode(chosen.tops).alias("top")) \
-        .select(F.col("top.word").alias("word"), F.col("top.back").alias("back"), "n_words").distinct()
+    return items.withColumn("every", every).withColumn("ordered", ordered) \
+        .select("n_words", "version", F.explode(chosen.tops).alias("top")) \
+        .select(F.col("top.word").alias("word"), F.col("top.back").alias("back"), "n_words", "version").distinct()
+
+
+def _compare(windows: DataFrame) -> DataFrame:
+    """Adds the window's ``words`` and its exact ``similarity`` to the item."""
+    shared = weight_of(F.array_intersect("own", "shingles"))
+    return windows.withColumn("words", F.slice("passage", F.col("start") - F.col("first") + 1, F.col("n_words"))) \
+        .withColumn("own", shingles_of(F.col("words"))).withColumn("shared", shared).withColumn(
+            "similarity", F.col("shared") / (weight_of(F.col("own")) + F.col("weight") - F.col("shared")))
 
 
-def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
-                         radius: int = RADIUS) -> DataFrame:
+def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, item_id, start, n_words, distance, similarity`` for each item found in a document.
 
     ``start`` is the number of words before the best window, ``distance`` that of the
@@ -90,30 +91,32 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, similarity:
     clean = F.filter(words_of(F.col("text").cast("string")), lambda w: w != "")
     items = benchmark.where("text is not null").select("item_id", clean.alias("words")).where(F.size("words") > 0) \
         .withColumns({"shingles": shingles_of(F.col("words")), "n_words": F.size("words")}) \
-        .withColumns({"weight": weight_of(F.col("shingles")), "fingerprint": simhash(F.col("words"))})
+        .withColumns({"weight": weight_of(F.col("shingles")), "version": F.xxhash64("words")})
     texts = documents.where("text is not null and doc_id is not null") \
         .select("doc_id", F.col("text").cast("string").alias("text"))
 
     met = texts.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("at", "word")) \
         .join(_anchors(items, similarity), "word") \
         .groupBy("doc_id").agg(F.collect_set(F.struct(
-            F.greatest(F.col("at") - F.col("back"), F.lit(0)).alias("start"), "n_words")).alias("places"))
+            F.greatest(F.col("at") - F.col("back"), F.lit(0)).alias("start"), "n_words", "version")).alias("places"))
+    around = (lambda p: F.ceil(p.n_words / 4).cast("int"))
+    first = (lambda p: F.greatest(p.start - around(p), F.lit(0)))
     windows = texts.join(met, "doc_id").withColumn("all", words_of(F.col("text"))) \
         .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
-            p.start.alias("start"), p.n_words.alias("n_words"),
-            F.slice("all", p.start + 1, p.n_words).alias("words")))).alias("w")) \
-        .select("doc_id", "w.*").withColumn("fingerprint", simhash(F.col("words")))
-
-    sides = [side.withColumn("b", F.explode(blocks_of(F.col("fingerprint"), radius))).select("*", "b.*").drop("b")
-             for side in (windows, items.select("item_id", "n_words", "shingles", F.col("fingerprint")))]
-    near = sides[0].join(sides[1].withColumnRenamed("fingerprint", "item_fingerprint"), ["n_words", "block", "bits"])
-    near = near.withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))) \
-        .where(F.col("distance") <= radius)
-    own = shingles_of(F.col("words"))
-    exact = near.withColumn("own", own).withColumn(
-        "similarity", weight_of(F.array_intersect("own", "shingles")) / weight_of(F.array_union("own", "shingles")))
+            p.start.alias("start"), p.n_words.alias("n_words"), p.version.alias("version"), first(p).alias("first"),
+            F.slice("all", first(p) + 1, p.start - first(p) + p.n_words + around(p)).alias("passage")))).alias("w")) \
+        .select("doc_id", "w.*")
+
+    known = items.select("item_id", "version", "shingles", "weight", F.col("words").alias("item"))
+    laid = _compare(windows.join(known, "version")).where(F.col("shared") >= (2 * similarity - 1) * F.col("weight"))
+    # A shifted window can be more similar if the passage is longer, shorter or cut at an end.
+    last = F.greatest(F.col("start"), F.col("first") + F.size("passage") - F.col("n_words"))
+    starts = F.when(F.col("similarity") == 1, F.array("start")).otherwise(F.sequence("first", last))
+    near = _compare(laid.withColumn("start", F.explode(starts))) \
+        .where(F.col("similarity") >= similarity).withColumn(
+            "distance", F.bit_count(simhash(F.col("words")).bitwiseXOR(simhash(F.col("item")))))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words", "distance")).alias("best")
-    return exact.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(best).select(
+    return near.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.back")).alias("start"), "best.n_words", "best.distance", "best.similarity")
 
 

@@ -131,3 +131,27 @@ def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
         spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string"))
     found = {(r["doc_id"], r["item_id"]): r["start"] for r in got.collect()}
     assert found == {(0, 0): 80, (1, 0): 80, (2, 2): 0, (5, 3): 0}
+
+
+def test_benchmark_items_with_replaced_ends_are_found_by_exact_similarity(spark):
+    rng = random.Random(10)
+    # Invented words of varied length.
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 12))) for _ in range(3000)]
+    items = [rng.choices(words, k=rng.choice((38, 59))) for _ in range(100)]
+
+    def similarity(x, y):
+        x, y = ({" ".join(w[i:i + 5]) for i in range(len(w) - 4)} for w in (x, y))
+        return sum(map(len, x & y)) / sum(map(len, x | y))
+    rows, want = [], set()
+    for i, item in enumerate(items):
+        for k in range(1, 8):
+            for end, window in enumerate((rng.choices(words, k=k) + item[k:], item[:-k] + rng.choices(words, k=k))):
+                doc_id = 100 * i + 10 * end + k
+                document = rng.choices(words, k=30) + window + rng.choices(words, k=30)
+                rows.append((doc_id, " ".join(document)))
+                if max(similarity(document[at:at + len(item)], item) for at in range(61)) >= 0.8:
+                    want.add((doc_id, i))
+    got = decontamination.find_benchmark_items(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want
