@@ -117,6 +117,19 @@ def test_every_participant_becomes_the_assistant(spark):
     assert by[1, "cy", 1]["learn"][0]["length"] == 0 and by[2, "unknown", 0]["n_turns"] == 1
 
 
+def test_later_parts_keep_the_system_turns(spark):
+    # A made-up long dialogue.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "system", "Be brief."), (1, 2, "ana", "Hi"), (1, 70, "system", "Be kind."),
+            (1, 71, "bo", "Yo"), (1, 200, "ana", "Bye"), (None, 0, "system", "Rhyme."), (None, 64, "cy", "Hey")]
+    got = {(r["conv_id"], r["perspective"], r["part"]): r for r in chat.rotate_perspectives(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    last = got[1, "ana", 3]
+    assert last["text"] == "<|system|>\nBe brief.<|end|>\n<|system|>\nBe kind.<|end|>\n<|assistant|>\nBye<|end|>\n"
+    assert [last["text"][s["start"]:s["start"] + s["length"]] for s in last["learn"]] == ["Bye"] and last["n_turns"] == 1
+    assert got[1, "bo", 1]["text"].startswith("<|system|>\nBe kind.<|end|>\n<|system|>\nBe brief.<|end|>\n<|system|>\nBe kind.")
+    assert got[None, "cy", 1]["text"] == "<|system|>\nRhyme.<|end|>\n<|assistant|>\nHey<|end|>\n"
+
+
 def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     rng = random.Random(9)
     # Invented words of varied length.
