@@ -1,4 +1,23 @@
-"""Texts of well-known licences and licence notices, as their stewards publish them."""
+"""Texts of well-known licences, their standard notices, and short notices in common use.
+
+Long licences are files in ``whole_licences``, named by licence, as their stewards publish them.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+# Where the notice that a licence recommends for source files begins and ends in its text.
+NOTICES = {
+    "Apache-2.0": ("Licensed under the Apache License", "limitations under the License."),
+    "GPL-1.0": ("This program is free software;", "USA"),
+    "GPL-2.0": ("This program is free software;", "USA"),
+    "GPL-3.0": ("This program is free software:", "licenses/>."),
+    "LGPL-2.0": ("This library is free software;", "USA"),
+    "LGPL-2.1": ("This library is free software;", "USA"),
+    "MPL-2.0": ("This Source Code Form is subject to the terms", "/MPL/2.0/."),
+}
 
 _PERMISSION = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -50,3 +69,19 @@ LICENCE_TEXTS = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+
+def whole_licences() -> list[tuple[str, str]]:
+    """Licence and text of every file, also without what follows its terms, and of its notice."""
+    found = []
+    for file in sorted(files(__package__).joinpath("whole_licences").iterdir(), key=lambda f: f.name):
+        licence, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        found.append((licence, text))
+        if END_OF_TERMS in text:
+            terms = text[:text.index(END_OF_TERMS)]
+            found += [(licence, terms), (licence, terms + END_OF_TERMS)]
+        if licence in NOTICES:
+            first, last = NOTICES[licence]
+            start = text.rindex(first)
+            found.append((licence, text[start:text.index(last, start) + len(last)]))
+    return found

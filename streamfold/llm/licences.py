@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfold.llm.licence_texts import LICENCE_TEXTS
+from streamfold.llm.licence_texts import LICENCE_TEXTS, whole_licences
 
 # Spellings that count as the same word in licence texts, in lower case.
 EQUIVALENT = [
@@ -62,7 +62,8 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The licences and notices that come with the library."""
-    rows = [F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in LICENCE_TEXTS]
+    rows = [F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text"))
+            for licence, text in LICENCE_TEXTS + whole_licences()]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 

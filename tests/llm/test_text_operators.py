@@ -105,6 +105,15 @@ def test_licences_in_any_layout(spark):
     assert got == {1: (["MIT"], []), 2: ([], ["MIT"]), 3: ([], []), 4: ([], []), 5: ([], [])}
 
 
+def test_whole_licences_and_their_notices_in_any_layout(spark):
+    known = licences.whole_licences()
+    rows = [(i, "Copyright 2020 Someone\n\n" + text.upper().replace("  ", " ")) for i, (_, text) in enumerate(known)]
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(
+        spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()}
+    assert got == {i: [licence] for i, (licence, _) in enumerate(known)}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= {licence for licence, _ in known}
+
+
 @pytest.mark.parametrize("run, label, least", [(toxicity.run_toxicity, "toxic", 0.75), (quality.run_quality, "quality", 0.95)])
 def test_classifiers_on_held_out_rows(spark, data_root, run, label, least):
     scored = run(spark, f"{data_root}/sf0.1")
