@@ -120,44 +120,36 @@ def test_cancellations_see_pages_as_of_their_time(spark):
                                                     ("null", None)]
 
 
-# made-up users, profiles and purchases for the test
-PROFILE_ROWS = [
-    ("user", "mira", "First=Mira,City=Oslo"),
-    ("purchase", "mira", "Tea Tin (1)"),
-    ("purchase", "stranger", "Desk Lamp (2)"),
-    ("user", "mira", "First=Mira,City=Bergen"),
-    ("purchase", "mira", "Wool Socks (3)"),
-    ("user", "teo", "First=Teo"),
-    ("user", "teo", None),
-    ("purchase", "teo", "Kettle (4)"),
-]
+# made-up shop customers and orders for the test: (time, name, profile or order)
+PROFILES = [(5, "lena", "Town=Graz"), (10, "omar", "Town=Fez"), (20, "lena", None), (20, "omar", "Town=Rabat"),
+            (30, "lena", "Town=Linz,Club=yes"), (40, "iris", None)]
+ORDERS = [(4, "lena", "rope"), (12, "omar", "ink"), (12, "lena", "glue"), (20, "omar", "jar"), (20, "lena", "nails"),
+          (25, None, "no name"), (31, "lena", "saw"), (41, "iris", "bowl"), (42, "omar", None), (50, "Omar", "cup")]
 
 
-def _profile_inputs(spark):
-    users_ = [(0, i, i, k, v) for i, (t, k, v) in enumerate(PROFILE_ROWS) if t == "user"]
-    buys = [(1, i, i, k, v) for i, (t, k, v) in enumerate(PROFILE_ROWS) if t == "purchase"]
-    return records(spark, users_), records(spark, buys)
+def _shop(spark):
+    made = [records(spark, [(part, i, *row) for i, row in enumerate(rows)]) for part, rows in enumerate((PROFILES, ORDERS))]
+    return made[0], made[1]
 
 
-def test_enrichment_as_of_purchase_and_from_snapshot(spark):
-    profs, buys = _profile_inputs(spark)
-    asof = [r.value for r in profiles.enrich_purchases(buys, profs).orderBy("offset").collect()]
-    assert asof == [
-        "Purchase=Tea Tin (1),UserInfo=[First=Mira,City=Oslo]",
-        "Purchase=Desk Lamp (2),UserInfo=null",
-        "Purchase=Wool Socks (3),UserInfo=[First=Mira,City=Bergen]",
-        "Purchase=Kettle (4),UserInfo=null"]
-    snap = profiles.enrich_purchases_snapshot(buys, changelog_table(profs))
-    first = snap.orderBy("offset").first().value
-    assert first.endswith("UserInfo=[First=Mira,City=Bergen]")
+def test_purchases_see_the_profile_of_their_moment_or_of_a_snapshot(spark):
+    profs, orders = _shop(spark)
+    want = {"rope": None, "ink": "Town=Fez", "glue": "Town=Graz", "jar": "Town=Rabat", "nails": None,
+            "saw": "Town=Linz,Club=yes", "bowl": None, "cup": None}
+    text_of = (lambda item, info: f"Purchase={item},UserInfo=" + (f"[{info}]" if info else "null"))
+    got = {r.value for r in profiles.enrich_purchases(orders, profs).collect()}
+    assert got == {text_of(*x) for x in want.items()}
+    last = {"lena": "Town=Linz,Club=yes", "omar": "Town=Rabat"}
+    snap = {r.value for r in profiles.enrich_purchases_snapshot(orders, changelog_table(profs)).collect()}
+    assert snap == {text_of(item, last.get(name)) for _, name, item in ORDERS if name and item}
 
 
 def test_fold_and_compaction_of_profiles(spark):
-    profs, _ = _profile_inputs(spark)
-    assert [(r.key, r.offset) for r in changelog_table(profs, extra_cols=["offset"]).collect()] \
-        == [("mira", 3)]
+    profs, _ = _shop(spark)
+    current = {r.key: r.offset for r in changelog_table(profs, extra_cols=["offset"]).collect()}
+    assert current == {"lena": 4, "omar": 3}
     kept = {r.key: r.value for r in compact_changelog(profs).collect()}
-    assert kept == {"mira": "First=Mira,City=Bergen", "teo": None}
+    assert kept == {"lena": "Town=Linz,Club=yes", "omar": "Town=Rabat", "iris": None}
 
 
 def test_insert_delete_insert_then_event(spark):
