@@ -10,9 +10,10 @@ they met a copy, are looked up exactly among all documents of that region which
 yet in their component, by the rarest of their shingles.
 
 Candidates are confirmed on their full shingle sets.  Documents with equal sets are
-one class from the start, and once two documents are in one component no further
-pair between their components is looked at, so a group of n copies costs about n
-comparisons and not n squared.
+one class from the start.  In each round every component tests one pair with another one,
+and merged components count as one from then on.  Pairs are only tested all together once
+few of these tests still succeed, so a group of n copies costs about n comparisons and not
+n squared.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ LEAST_ESTIMATE = 0.55
 SURE_ESTIMATE = 0.93
 PROBABLE_ESTIMATE = 0.8
 ENOUGH = 3
-STAR_ROUNDS = 2
+WORTH_A_ROUND = 0.2
 CACHE_WORDS = 300_000
 BLOCK = 1 << 14
 TEXTS_AT_ONCE = 500
@@ -198,15 +199,13 @@ def crowded_documents(sketches: DataFrame, regions: DataFrame, groups: DataFrame
         .join(own, "doc_id", "left").select("doc_id", F.coalesce("cut", F.lit(False)).alias("cut"))
 
 
-def crowded_candidates(crowded: DataFrame, texts: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """``a, b`` pairs of a cut-off document and any other crowded one that can be similar enough.
+def rare_shingles(crowded: DataFrame, texts: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, cut, n, parity, shingle, rank``: the rarest shingles of each crowded document.
 
     Similar sets share one at least of their rarest shingles, of which each has one more
-    than it may lack, so no pair is missed.  Documents of one component are not paired, and
-    shingles found in one component only count as the rarest: a document with more of them
-    than it may lack is similar to none outside.
-    Nor are sets whose parities differ in more places than similar sets can differ in
-    shingles: each shingle that only one of them holds turns one bit.
+    than it may lack, so no pair is missed.  Shingles found in one component only count as
+    the rarest, though they are left out: a document with more of them than it may lack is
+    similar to none outside.
     """
     def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordHashes()
@@ -218,9 +217,8 @@ def crowded_candidates(crowded: DataFrame, texts: DataFrame, groups: DataFrame,
 
     shingles_of.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     listed = F.arrow_udf(shingles_of, "set array<long>, parity array<long>").asNondeterministic()
-    sets = texts.join(crowded, "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .select("doc_id", "cut", F.coalesce("component", "doc_id").alias("component"),
-                F.xxhash64("text").alias("version"), listed("text").alias("s"))
+    sets = in_components(texts.join(crowded, "doc_id"), groups) \
+        .select("doc_id", "cut", "component", F.xxhash64("text").alias("version"), listed("text").alias("s"))
     sets = stored(sets.select("doc_id", "cut", "component", "version", "s.*").withColumn("n", F.size("set")),
                   "shingle_sets", TEXTS_AT_ONCE)
     shingles = sets.select("doc_id", "cut", "component", "version", "n", "parity", F.explode("set").alias("shingle"))
@@ -231,8 +229,29 @@ def crowded_candidates(crowded: DataFrame, texts: DataFrame, groups: DataFrame,
     chosen = shingles.join(spread, "shingle") \
         .withColumn("rank", F.dense_rank().over(rarest)) \
         .where((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & F.col("shared"))
-    chosen = stored(chosen.select("doc_id", "cut", "component", "n", "parity", "shingle", "rank"), "rare_shingles")
-    one, other = chosen.where("cut").alias("one"), chosen.alias("other")
+    return stored(chosen.select("doc_id", "cut", "n", "parity", "shingle", "rank"), "rare_shingles")
+
+
+def in_components(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """``documents`` with their ``component``, which is their own id if ``groups`` has none."""
+    return documents.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def one_of_each_component(rare: DataFrame) -> DataFrame:
+    """For every shingle and component one document, rather one that was cut off."""
+    first = F.min(F.struct((~F.col("cut")).alias("whole"), "doc_id", "n", "parity", "rank")).alias("d")
+    return rare.groupBy("shingle", "component").agg(first).select(
+        "shingle", "component", (~F.col("d.whole")).alias("cut"), "d.doc_id", "d.n", "d.parity", "d.rank")
+
+
+def meetings(rare: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` pairs of a cut-off document and one of another component that can be similar enough.
+
+    They share a rare shingle.  Sets whose parities differ in more places than similar sets
+    can differ in shingles are left out: each shingle that only one of them holds turns one bit.
+    """
+    one, other = rare.where("cut").alias("one"), rare.alias("other")
     apart = sum((F.bit_count(F.col("one.parity")[i].bitwiseXOR(F.col("other.parity")[i])) for i in range(PARITY_BITS // 64)),
                 F.lit(0))
     # Where a pair meets first, both sets must have enough shingles left to be similar.
@@ -243,7 +262,8 @@ def crowded_candidates(crowded: DataFrame, texts: DataFrame, groups: DataFrame,
                     & (left * (100 + percent) >= (F.col("one.n") + F.col("other.n")) * percent)
                     & (100 * F.least("one.n", "other.n") >= percent * F.greatest("one.n", "other.n"))
                     & (apart * (100 + percent) <= (F.col("one.n") + F.col("other.n")) * (100 - percent))) \
-        .select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b")).distinct()
+        .select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b")) \
+        .distinct().withColumn("estimate", F.lit(0.0))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -289,24 +309,18 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     # Joins with texts are merge joins at every size, so that time and disk grow evenly.
     texts = stored(rows.hint("merge").join(wanted, "doc_id", "left_semi"), "texts")
 
-    links, groups = None, None
-    for turn in range(STAR_ROUNDS + 1):
-        if turn == STAR_ROUNDS:
-            crowded = stored(crowded_documents(sketched, regions, groups), "crowded")
-            rest = crowded_candidates(crowded, texts, groups, width, percent)
-            pairs = pairs.select("a", "b").unionAll(rest).distinct().withColumn("estimate", F.lit(0.0))
-        if groups is not None:
-            pairs = stored(_across(pairs, groups), "candidates")
-        chosen = pairs.withColumns({"x": F.col("a"), "y": F.col("b")}) if groups is None else pairs
-        if turn < STAR_ROUNDS:
-            chosen = _one_each(chosen)
-        found = stored(confirm(chosen, texts, width, percent).distinct(), "links", TEXTS_AT_ONCE)
-        links = found if links is None else links.unionAll(found)
-        if turn < STAR_ROUNDS:
-            groups = connected_components(links)
-            pairs = pairs.join(chosen.select("a", "b"), ["a", "b"], "left_anti")
+    groups, growing = documents.sparkSession.createDataFrame([], "node long, component long"), True
+    while growing:
+        groups, pairs, growing = star_round(pairs, groups, texts, width, percent)
+    crowded = stored(crowded_documents(sketched, regions, groups), "crowded")
+    rare, growing = rare_shingles(crowded, texts, groups, width, percent), True
+    while growing:
+        first = meetings(one_of_each_component(in_components(rare, groups)), percent)
+        groups, _, growing = star_round(first, groups, texts, width, percent)
+    rest = pairs.unionAll(meetings(in_components(rare, groups), percent)).groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
+    found = stored(confirm(stored(_across(rest, groups), "candidates"), texts, width, percent), "links", TEXTS_AT_ONCE)
+    groups = merge_components(groups, found)
     same_set = known.join(firsts.select("digest", "first"), "digest").select("doc_id", "first")
-    groups = connected_components(links)
     named = same_set.join(groups, F.col("first") == F.col("node"), "left") \
         .groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("component"))
     return sketches.select("doc_id", "n_shingles").join(named, "doc_id", "left").select(
@@ -314,6 +328,26 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def star_round(pairs: DataFrame, groups: DataFrame, texts: DataFrame, width: int,
+               percent: int) -> tuple[DataFrame, DataFrame, bool]:
+    """Test one pair for each component; the new groups, the other pairs, and whether to go on so."""
+    across = stored(_across(pairs, groups), "candidates")
+    chosen = stored(_one_each(across), "chosen")
+    found = stored(confirm(chosen, texts, width, percent).distinct(), "links", TEXTS_AT_ONCE)
+    tested, linked = chosen.count(), found.count()
+    rest = across.select("a", "b", "estimate").join(chosen, ["a", "b"], "left_anti")
+    return merge_components(groups, found) if linked else groups, rest, linked > WORTH_A_ROUND * tested
+
+
+def merge_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, component`` after the ``links``; components, not their documents, are the nodes that get merged."""
+    edges = _across(links.select("a", "b", F.lit(0.0).alias("estimate")), groups)
+    merged = connected_components(edges.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    moved = merged.select(F.col("node").alias("component"), F.col("component").alias("to"))
+    old = groups.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+    return stored(old.unionAll(merged.join(groups, "node", "left_anti").select("node", "component")), "groups")
+
+
 def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs between different components, with these as ``x, y``."""
     side = (lambda end, name: groups.select(F.col("node").alias(end), F.col("component").alias(name)))

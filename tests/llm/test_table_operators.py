@@ -72,6 +72,30 @@ def test_pairs_in_a_crowd_of_documents_that_share_a_passage(spark):
     assert found_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == want
 
 
+def test_comparisons_grow_with_a_group_of_near_copies_and_not_with_its_square(spark, monkeypatch):
+    tested, confirm = [], near_duplicates.confirm
+
+    def count_pairs(pairs, *rest):
+        tested.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "confirm", count_pairs)
+    totals = []
+    for size in (400, 800):
+        rng = random.Random(9)
+        base, texts = rng.choices(WORDS, k=80), []
+        for _ in range(size):
+            copy = list(base)
+            for _ in range(2):
+                copy[rng.randrange(80)] = rng.choice(WORDS)
+            texts.append(" ".join(copy))
+        tested.clear()
+        groups = found_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert groups == groups_by_brute_force(texts)
+        totals.append(sum(tested))
+    assert totals[1] < 2.5 * totals[0]
+
+
 def test_few_links_join_two_families_of_near_copies(spark):
     rng = random.Random(8)
     texts = []
