@@ -132,3 +132,7 @@ SELECT v.partition, v."offset", v.userid, v.pageid, u.regionid, u.gender
 FROM views v LEFT JOIN current_users u ON v.userid = u.userid
 WHERE v.parsed
 """
+
+MOBILE_VIEWERS_SQL = ASOF_CTE.replace(" pageview_records", " mobile_pageview_records") + """
+SELECT partition, "offset", timezone('UTC', ts) AS ts, userid, pageid, regionid, gender FROM view_versions
+"""

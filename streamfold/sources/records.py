@@ -11,9 +11,11 @@ A topic is stored as Parquet with one row per log record::
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RECORD_SCHEMA = "partition int, offset bigint, ts timestamp, key string, value string"
 RECORD_COLUMNS = ["partition", "offset", "ts", "key", "value"]
+BATCH_BYTES = 1 << 30
 RECORD_ID = ["partition", "offset"]
 RECORD_ORDER = ["ts", "partition", "offset"]
 
@@ -34,18 +36,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def read_topic_stream(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_topic_stream(spark: SparkSession, path: str, max_bytes: int = BATCH_BYTES,
+                      schema: str | StructType = RECORD_SCHEMA) -> DataFrame:
     """Read a topic folder as a stream from its earliest file.
 
-    Files are taken oldest first, so a folder filled segment by segment in
-    record order is delivered in record order, one segment per trigger.
+    Files are taken oldest first, about ``max_bytes`` of them in a micro-batch, so a long
+    backlog is read in several batches.
     """
     accept_repeated_keys(spark)
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(path)
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:

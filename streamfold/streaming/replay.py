@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from streamfold.operators.tables import latest_per_key
-from streamfold.sources.sinks import land_segment
-from streamfold.streaming.batch_state import batch_path
-from streamfold.streaming.stored_table import write_once
+from streamfold.sources.sinks import between, land_segment
+from streamfold.streaming.stored_table import batch_path, write_once
 
 
 def segment_bounds(topics: list[DataFrame], segments: int) -> list[dt.datetime]:
@@ -59,9 +58,22 @@ class TopicReplay:
         return f"{self.work_dir}/topics/{topic}"
 
     def land(self, i: int) -> None:
+        for name, records in self.segment(i).items():
+            land_segment(records, self.folder(name))
+
+    def segment(self, i: int) -> dict[str, DataFrame]:
+        """Each topic's records of one time segment."""
         edges = [None, *self.bounds, None]
-        for name, df in self.topics.items():
-            land_segment(df, self.folder(name), edges[i], edges[i + 1])
+        return {name: between(df, edges[i], edges[i + 1]) for name, df in self.topics.items()}
+
+
+def land_by_key(merged: DataFrame, folder: str) -> None:
+    """Append rows of ``tag_sides`` to a folder, all rows of a key in the same file.
+
+    Land the topics' records in time order, a piece at a time.  A stream then sees each event
+    after the table changes before it, however few files it takes in a micro-batch.
+    """
+    merged.repartition(F.coalesce("key_", F.col("offset").cast("string"))).write.mode("append").parquet(folder)
 
 
 def run_available(writer: DataStreamWriter) -> None:

@@ -76,6 +76,7 @@ STREAMS = [
     (stream_jobs.run_pageviews_female_stream, users_sql.PAGEVIEWS_FEMALE_SQL),
     (stream_jobs.run_pageviews_female_like_89_stream, users_sql.PAGEVIEWS_FEMALE_LIKE_89_SQL),
     (stream_jobs.run_pageviews_regions_table, users_sql.PAGEVIEWS_REGIONS_SQL),
+    (stream_jobs.run_enrich_late_mobile_views, users_sql.MOBILE_VIEWERS_SQL),
     (topics.run_first_pageids_stream, pageviews_sql.FIRST_PAGEIDS_SQL),
     (topics.run_route_pageview_topic, pageviews_sql.ROUTE_PAGEVIEW_TOPIC_SQL),
 ]

@@ -1,16 +1,23 @@
 """Streaming behaviour: lateness, restarts and exactly-once output."""
 
 import datetime as dt
+import glob
 import json
+import random
+import shutil
 import uuid
 
-from pyspark.sql import functions as F
+import pandas as pd
 
+from streamfold.plans import profiles
 from streamfold.session import new_work_dir
-from streamfold.sources.records import RECORD_SCHEMA
+from streamfold.sources.records import RECORD_SCHEMA, read_topic_stream
+from streamfold.sources.sinks import between
+from streamfold.streaming import jobs
 from streamfold.streaming.jobs import (PER_MINUTE_SCHEMA, late_views_per_minute_stream,
                                       word_count_stream)
-from streamfold.streaming.replay import fold_updates, run_available
+from streamfold.streaming.keyed_state import FirstLanded
+from streamfold.streaming.replay import fold_updates, land_by_key, run_available
 from tests.records import at, records
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -65,57 +72,82 @@ def test_word_counts_resume_from_checkpoint(spark):
     assert batches == 2
 
 
-def test_replayed_batches_change_nothing(spark):
-    """Running a micro-batch function twice for one batch id gives the same files and state."""
-    from pyspark.sql import types as T
-
-    from streamfold.streaming.batch_state import (asof_join_batches, running_sum_batches,
-                                                  tag_sides)
-    from streamfold.streaming.stored_table import StoredTable
-
-    work = new_work_dir(spark, f"replay_{uuid.uuid4().hex}")
-    occ = spark.createDataFrame(
-        [(0, 0, T0, 0, "a", 1), (0, 0, T0, 1, "a", 1), (0, 1, T0, 0, "b", 1)],
-        "partition int, offset bigint, ts timestamp, pos int, word string, w int")
-    totals = StoredTable(spark, f"{work}/totals",
-                         T.StructType([T.StructField("word", T.StringType()),
-                                       T.StructField("total", T.LongType())]))
-    step = running_sum_batches(["word"], ["ts", "partition", "offset", "pos"], "w", "n",
-                               ["partition", "offset", "pos", "word"], f"{work}/out", totals)
-    for _ in range(2):
-        step(occ, 0)
-        step(occ, 1)
-    got = sorted((r.offset, r.pos, r.word, r.n) for r in
-                 spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/out").collect())
-    assert got == [(0, 0, "a", 1), (0, 0, "a", 3), (0, 1, "a", 2), (0, 1, "a", 4),
-                   (1, 0, "b", 1), (1, 0, "b", 2)]
-    assert {r.word: r.total for r in totals.read().collect()} == {"a": 4, "b": 2}
-
-    events = spark.createDataFrame([(1, 0, T0 + dt.timedelta(seconds=5), "k")],
-                                   "partition int, offset bigint, ts timestamp, key string")
-    table = spark.createDataFrame([("k", T0, 0, 0, "v1", False)],
-                                  "key string, ts timestamp, partition int, offset bigint, "
-                                  "profile string, deleted boolean")
-    state = StoredTable(spark, f"{work}/state",
-                        T.StructType([T.StructField("key", T.StringType()),
-                                      T.StructField("present", T.BooleanType()),
-                                      T.StructField("profile", T.StringType())]))
-    join_step = asof_join_batches(events.columns, ["profile"], f"{work}/joined", state)
-    merged = tag_sides(events, table, "key", "key", ["profile"])
-    join_step(merged, 0)
-    join_step(merged, 0)
-    later = tag_sides(events.withColumn("offset", F.lit(1).cast("bigint")),
-                      table.limit(0), "key", "key", ["profile"])
-    join_step(later, 1)
-    rows = sorted((r.offset, r.matched, r.profile) for r in
-                  spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/joined").collect())
-    assert rows == [(0, True, "v1"), (1, True, "v1")]
+class Held:
+    """A state variable in memory."""
+
+    value = None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_seen_offsets_are_kept_as_intervals():
+    rng, first = random.Random(2), FirstLanded()
+    first.seen, seen = Held(), set()
+    offsets = [*range(100, 400), *range(500, 600)]
+    rng.shuffle(offsets)
+    for start in range(0, 400, 80):
+        batch = offsets[start:start + 80] + rng.choices(offsets[:start + 80], k=30)
+        frames = [pd.DataFrame({"offset": batch[:50]}), pd.DataFrame({"offset": batch[50:]})]
+        passed = [o for f in first.handleInputRows(None, iter(frames), None) for o in f["offset"]]
+        assert sorted(passed) == sorted(set(batch) - seen)
+        seen |= set(batch)
+    assert first.seen.value == ([100, 500], [399, 599])
+
+
+def shop_records(spark):
+    """Made-up profile changes and purchases, many at the same instants."""
+    rng = random.Random(7)
+    names = [f"n{i}" for i in range(6)]
+    changes = [(0, i, i // 3, rng.choice(names), rng.choice([None, f"v{i}", f"v{i}"])) for i in range(120)]
+    bought = [(1, i, rng.randint(0, 41), rng.choice([*names, "stranger", None]), f"item {i}") for i in range(150)]
+    return records(spark, bought), records(spark, changes)
+
+
+def test_small_batches_of_two_topics_equal_the_batch_join(spark):
+    work = new_work_dir(spark, "test_small_batches")
+    bought, changes = shop_records(spark)
+    for start in range(0, 45, 15):
+        merged = jobs.purchase_events(*(between(t, at(start), at(start + 15)) for t in (bought, changes)))
+        land_by_key(merged.repartition(4), f"{work}/merged")
+    stream = read_topic_stream(spark, f"{work}/merged", max_bytes=1, schema=merged.schema)
+    run_available(jobs.enrich_purchases_stream(stream, f"{work}/out", f"{work}/checkpoint"))
+    got = sorted(map(tuple, spark.read.parquet(f"{work}/out").collect()))
+    assert got == sorted(map(tuple, profiles.enrich_purchases(bought, changes).select("partition", "offset", "key", "value").collect()))
+    batches = spark.read.text(f"{work}/checkpoint/commits").count()
+    assert batches > 3
+
+
+def test_late_event_sees_the_version_of_its_time(spark):
+    work = new_work_dir(spark, "test_late_events")
+    changes = [(0, 0, 10, "k", "old"), (0, 1, 20, "k", None), (0, 2, 30, "k", "new")]
+    for bought, changed in (([], changes[:2]), ([(1, 0, 21, "k", "a")], changes[2:]),
+                            ([(1, 1, 12, "k", "b"), (1, 2, 29, "k", "c"), (1, 3, 30, "k", "d"), (1, 4, 5, "k", "e")], [])):
+        merged = jobs.purchase_events(records(spark, bought), records(spark, changed))
+        land_by_key(merged, f"{work}/merged")
+        stream = read_topic_stream(spark, f"{work}/merged", schema=merged.schema)
+        run_available(jobs.enrich_purchases_stream(stream, f"{work}/out", f"{work}/checkpoint"))
+    got = {r["value"] for r in spark.read.parquet(f"{work}/out").collect()}
+    assert got == {f"Purchase={item},UserInfo={info}" for item, info in
+                   (("a", "null"), ("b", "[old]"), ("c", "null"), ("d", "[new]"), ("e", "null"))}
+
+
+def test_files_that_no_finished_batch_names_are_not_read(spark):
+    work = new_work_dir(spark, "test_commit_log")
+    _land(spark, f"{work}/topic", [(0, 0, T0, None, "a b a")])
+    run_available(jobs.word_changelog_stream(spark, f"{work}/topic", f"{work}/out", f"{work}/checkpoint"))
+    log = spark.read.parquet(f"{work}/out")
+    # What an attempt that failed leaves behind.
+    log.write.parquet(f"{work}/failed")
+    for part in glob.glob(f"{work.removeprefix('file:')}/failed/part-*"):
+        shutil.copy(part, f"{work.removeprefix('file:')}/out")
+    assert sorted(map(tuple, spark.read.parquet(f"{work}/out").collect())) == [(0, 0, 0, "a", 1), (0, 0, 1, "b", 1), (0, 0, 2, "a", 2)]
 
 
 def test_first_time_record_is_counted_however_late(spark):
-    from streamfold.session import new_work_dir
-    from streamfold.streaming import jobs
-    from streamfold.streaming.replay import fold_updates, read_batches, run_available
     work, day = new_work_dir(spark, "test_very_late"), 86_400
     view = '{"userid": "u", "pageid": "p"}'
     for rows in ([(0, 1, 30 * day, None, view)], [(0, 2, 10 * day, None, view), (0, 1, 30 * day, None, view)]):
@@ -125,11 +157,10 @@ def test_first_time_record_is_counted_however_late(spark):
     sums = fold_updates(spark, f"{work}/sums", ["pageid", "window_start"], jobs.PER_MINUTE_SCHEMA).collect()
     start = int(at(0).timestamp())
     assert sorted((r["window_start"] // 1000 - start, r["views"]) for r in sums) == [(10 * day, 1), (30 * day, 1)]
-    assert read_batches(spark, f"{work}/log").count() == 2
+    assert spark.read.parquet(f"{work}/log").count() == 2
 
 
 def test_replay_delivers_late_records_late(spark, tmp_path):
-    from streamfold.streaming import jobs
     hour, view = 3_600, '{"userid": "u", "pageid": "p"}'
     # Offsets follow arrival: one record comes 10 hours late, another 60 hours.
     times = [0, 24, 48, 72, 96, 86, 36, 97, 98, 99]
