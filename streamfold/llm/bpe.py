@@ -272,8 +272,9 @@ class TextEncoder:
     seen before.  Both caches start anew when full, which bounds a worker's memory.
     """
 
-    def __init__(self, vocabulary: Vocabulary, merge_new: Callable[[list[str]], list[bytes]] | None = None):
-        self.vocabulary = vocabulary
+    def __init__(self, vocabulary: Vocabulary, merge_new: Callable[[list[str]], list[bytes]] | None = None,
+                 cache_size: int = CACHE_SIZE):
+        self.vocabulary, self.cache_size = vocabulary, cache_size
         self.merge_new = merge_new or PairMerger(vocabulary)
         self.chunks: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -297,7 +298,7 @@ class TextEncoder:
     def _flush(self, waiting: list[tuple[int, list[str]]], out: list[list[bytes]]) -> None:
         distinct = set().union(*(chunks for _, chunks in waiting))
         new = distinct.difference(self.chunks)
-        if len(self.chunks) + len(new) > CACHE_SIZE:
+        if len(self.chunks) + len(new) > self.cache_size:
             self.chunks, new = {}, distinct
         odd = {c for c in new if len(c) > LONG_PIECE or any(map(c.__contains__, self.vocabulary.special))}
         if new:
@@ -328,7 +329,7 @@ class TextEncoder:
     def _piece_ids(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids by piece, for these pieces at least."""
         new = pieces.difference(self.pieces)
-        if len(self.pieces) + len(new) > CACHE_SIZE:
+        if len(self.pieces) + len(new) > self.cache_size:
             self.pieces, new = {}, pieces
         new = [p for p in new if p != "\n"]
         self.pieces.update(zip(new, self.merge_new(new)) if new else ())

@@ -28,6 +28,8 @@ from streamfold.session import new_work_dir
 END_ID = 2
 SHARD_BYTES = 16 << 20
 BATCH_CHARS = 4 << 20
+# Writing keeps little else in memory, so more pieces are remembered than when ids are returned.
+CACHE_SIZE = 700_000
 SHARD_ROW = pa.schema([("shard", pa.int32()), ("name", pa.string()), ("docs", pa.int64()),
                        ("ids", pa.int64()), ("kind", pa.string())])
 
@@ -48,13 +50,13 @@ def _encoder(file_text: str) -> TextEncoder:
         out: list[bytes] = []
         for start in range(0, len(pieces), 500):
             part = pieces[start:start + 500]
-            ids = np.array(library.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            ids = np.array(library.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
             cuts = [0, *(4 * (np.flatnonzero(ends[ids]) + 1)).tolist()]
             data = ids.tobytes()
             out += [data[i:j] for i, j in zip(cuts, cuts[1:])]
         return out
 
-    return TextEncoder(vocabulary, merge_new)
+    return TextEncoder(vocabulary, merge_new, CACHE_SIZE)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str | None = None,
