@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfold.llm.columns import unused_name
+
 NO_RANK = 1 << 60
 OUTPUT_BYTES = 4 << 20
 DECODE_BYTES = 1 << 18
@@ -443,8 +445,9 @@ def encode_texts(df: DataFrame, text_col: str = "text", ids_col: str = "token_id
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     kind = "ids binary, decoded string" if decoded_col else "ids binary"
     both = F.arrow_udf(encode, kind).asNondeterministic()(F.col(text_col).cast("string"))
-    new = {ids_col: F.col("_encoded.ids")} | ({decoded_col: F.col("_encoded.decoded")} if decoded_col else {})
-    return df.withColumn("_encoded", both).withColumns(new).drop("_encoded")
+    held = unused_name(df, "encoded")
+    new = {ids_col: F.col(held)["ids"]} | ({decoded_col: F.col(held)["decoded"]} if decoded_col else {})
+    return df.withColumn(held, both).withColumns(new).drop(held)
 
 
 def decoded(vocabulary: Vocabulary, ids: bytes | None, readable: bool = False) -> str:

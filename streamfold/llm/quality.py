@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.llm.function_words import FUNCTION_WORDS
+from streamfold.llm.columns import unused_name
 from streamfold.llm.labelled import fold_of, labelled_sample
 
 SAMPLE_PER_CLASS = 5000
@@ -204,7 +205,8 @@ def score_quality(df: DataFrame, model: AdditiveModel, text_col: str = "text",
 def keep_good_quality(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the model accepts, with their own columns."""
     model = train_quality(documents, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(documents, model, score_col="_quality").where(F.col("_quality") >= ACCEPT).drop("_quality")
+    score = unused_name(documents, "quality")
+    return score_quality(documents, model, score_col=score).where(F.col(score) >= ACCEPT).drop(score)
 
 
 def run_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfold.llm.columns import unused_name
 from streamfold.llm.function_words import FUNCTION_WORDS
 from streamfold.llm.labelled import fold_of, labelled_sample
 
@@ -269,7 +270,8 @@ def score_toxicity(df: DataFrame, net: Network, text_col: str = "text", score_co
 def drop_toxic(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the classifier does not call toxic, with their own columns."""
     net = train_toxicity(documents, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(documents, net, score_col="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = unused_name(documents, "toxicity")
+    return score_toxicity(documents, net, score_col=score).where(F.col(score) < 0.5).drop(score)
 
 
 def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
