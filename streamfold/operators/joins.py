@@ -15,26 +15,67 @@ The plan never sorts a whole key in one task.  Time is cut into buckets:
    (a window whose groups are bounded by the bucket length).
 
 Events and table records are shuffled once by (key, bucket), for the final
-window.  The list of event buckets reads the events a second time, but only
-their key and time: store events first if they are costly to compute.  A key
-that holds a third of all events is spread over all its buckets.  Events with
-a null key never match.
+window.  Buckets have a fixed length, but where a key has more than ``MOST_ROWS``
+rows in one, that bucket is cut into shorter ones by the key's measured rate.  So
+a key that holds a third of all events, or a burst within a second, is spread over
+many tasks.  Measuring and listing the buckets read only key and time of both sides:
+store events first if they are costly to compute.  Events with a null key never match.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamfold.operators.tables import time_bucket
+from streamfold.session import new_work_dir
+from streamfold.sources.sinks import write_table
 
 DEFAULT_BUCKET_MS = 10_000
+MOST_ROWS = 100_000
+# Busy buckets are sent to every executor up to this size, and joined by a shuffle beyond it.
+BROADCAST_BYTES = 32 << 20
+
+
+def busy_buckets(rows: DataFrame, bucket_ms: int, most_rows: int) -> DataFrame:
+    """``_k, _c, _ms``: the shorter length for buckets of a key with over ``most_rows`` rows.
+
+    ``rows`` holds ``_k`` and ``ts``.  The length follows from the bucket's busiest second
+    and is at least a millisecond.
+    """
+    seconds = rows.groupBy("_k", time_bucket("ts", bucket_ms).alias("_c"), time_bucket("ts", 1_000)).count()
+    found = seconds.groupBy("_k", "_c").agg(F.sum("count").alias("_n"), F.max("count").alias("_peak"))
+    length = F.greatest(F.lit(1), F.floor(F.lit(1_000 * most_rows) / F.col("_peak")))
+    return found.where(F.col("_n") > most_rows).select("_k", "_c", length.cast("bigint").alias("_ms"))
+
+
+def place_in_buckets(sides: list[DataFrame], bucket_ms: int, most_rows: int) -> list[DataFrame]:
+    """Each side with ``_b``, the first millisecond of its row's bucket; sides hold ``_k`` and ``ts``."""
+    keys = reduce(DataFrame.unionByName, [side.select("_k", "ts") for side in sides]).where("_k is not null")
+    spark, found = keys.sparkSession, busy_buckets(keys, bucket_ms, most_rows)
+    busy = spark.read.schema(found.schema).parquet(write_table(found, new_work_dir(spark, "busy_buckets")))
+    size = busy.agg(F.sum(F.octet_length(F.col("_k").cast("string")) + 32)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        busy = F.broadcast(busy)
+    start, at = F.col("_c") * bucket_ms, F.unix_millis("ts")
+    out = []
+    for side in sides:
+        side = side.withColumn("_c", time_bucket("ts", bucket_ms))
+        place = start
+        if size:
+            side = side.join(busy, ["_k", "_c"], "left")
+            place = start + F.coalesce(at - start - F.pmod(at - start, F.col("_ms")), F.lit(0))
+        # Rows without a key match nothing, so any bucket will do: they are spread out.
+        out.append(side.withColumn("_b", F.when(F.col("_k").isNull(), at).otherwise(place)).drop("_c", "_ms"))
+    return out
 
 
 def asof_join(events: DataFrame, table: DataFrame, event_key: str,
               payload_cols: list[str], table_key: str = "key",
               deleted_col: str = "deleted", bucket_ms: int = DEFAULT_BUCKET_MS,
-              prefix: str = "") -> DataFrame:
+              prefix: str = "", most_rows: int = MOST_ROWS) -> DataFrame:
     """Left-join each event to its key's table version as of the event.
 
     ``events`` needs ``ts, partition, offset`` and ``event_key``.  ``table``
@@ -48,11 +89,9 @@ def asof_join(events: DataFrame, table: DataFrame, event_key: str,
     state = F.struct(F.col(deleted_col).alias("deleted"),
                      *[F.col(c) for c in payload_cols])
     tab = table.select(F.col(table_key).alias("_k"), "ts", "partition", "offset",
-                       state.alias("_state"),
-                       time_bucket("ts", bucket_ms).alias("_b"))
-    ev = events.select(*[F.col(c) for c in ev_cols],
-                       F.col(event_key).alias("_k"),
-                       time_bucket("ts", bucket_ms).alias("_b"))
+                       state.alias("_state")).where("_k is not null")
+    ev = events.select(*[F.col(c) for c in ev_cols], F.col(event_key).alias("_k"))
+    ev, tab = place_in_buckets([ev, tab], bucket_ms, most_rows)
     # events and table records, hash-partitioned by (key, bucket)
     rows = (ev.withColumn("_side", F.lit(1))
             .unionByName(tab.withColumn("_side", F.lit(0)), allowMissingColumns=True)

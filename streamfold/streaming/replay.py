@@ -1,4 +1,4 @@
-"""Replaying topic dumps as streams, and folding update folders.
+"""Replaying topic dumps as streams.
 
 A dump of a topic can be replayed into a topic folder segment by segment in
 time order; after each landing a streaming query runs until it has caught
@@ -13,12 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from streamfold.operators.tables import latest_per_key
 from streamfold.sources.sinks import between, land_segment
-from streamfold.streaming.stored_table import batch_path, write_once
 
 
 def segment_bounds(topics: list[DataFrame], segments: int) -> list[dt.datetime]:
@@ -82,33 +79,3 @@ def run_available(writer: DataStreamWriter) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-
-def batch_writer(path: str):
-    """A ``foreachBatch`` function that stores each batch under its id.
-
-    A batch replayed after a failure finds its completed folder and writes
-    nothing, so the output is exactly-once.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_once(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                   batch_path(path, batch_id))
-    return write
-
-
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Everything written batch by batch under ``path``."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def fold_updates(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """The latest row per key over all batches written by ``batch_writer``."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    updates = spark.read.schema(full).option("recursiveFileLookup", "true").parquet(path)
-    cols = [c for c in schema.fieldNames() if c not in keys and c != "batch_id"]
-    return latest_per_key(updates, keys, cols, ["batch_id"])

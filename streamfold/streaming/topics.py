@@ -23,8 +23,8 @@ from streamfold.sources.documents import document_lines
 from streamfold.sources.kafka import from_kafka
 from streamfold.sources.records import RECORD_SCHEMA, accept_repeated_keys, read_topic, topic_path
 from streamfold.sources.sinks import between
-from streamfold.streaming.replay import TopicReplay, batch_writer, read_batches, run_available
-from streamfold.streaming.stored_table import batch_path, write_once
+from streamfold.streaming.batches import batch_path, batch_writer, read_batches, write_once
+from streamfold.streaming.replay import TopicReplay, run_available
 
 BYTE_SCHEMA = "partition int, offset bigint, ts timestamp, key binary, value binary"
 BY_USER, DEAD = "pageviews-by-user", "pageviews-dead"

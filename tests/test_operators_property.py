@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from streamfold.operators.aggregates import running_sum
-from streamfold.operators.joins import asof_join
+from streamfold.operators.joins import asof_join, place_in_buckets
 from streamfold.operators.tables import next_in_order, time_bucket
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -36,8 +36,8 @@ def model_asof(events, table):
 
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(MS, KEYS), min_size=1, max_size=25),
-       st.lists(st.tuples(MS, st.sampled_from(["a", "b", "c"]), st.booleans()), max_size=25))
-def test_asof_join_matches_model(spark, ev, tab):
+       st.lists(st.tuples(MS, KEYS, st.booleans()), max_size=25), st.sampled_from([2, 1_000]))
+def test_asof_join_matches_model(spark, ev, tab, most_rows):
     events = [(1, i, ms, k) for i, (ms, k) in enumerate(ev)]
     table = [(0, i, ms, k, f"v{i}", d) for i, (ms, k, d) in enumerate(tab)]
     ev_df = spark.createDataFrame([(p, o, _ts(ms), k) for p, o, ms, k in events],
@@ -46,10 +46,20 @@ def test_asof_join_matches_model(spark, ev, tab):
                                    "partition int, offset bigint, ts timestamp, key string, "
                                    "v string, deleted boolean")
     got = {(r.partition, r.offset): (r.matched, r.v)
-           for r in asof_join(ev_df, tab_df, "userid", ["v"], bucket_ms=1_000).collect()}
+           for r in asof_join(ev_df, tab_df, "userid", ["v"], bucket_ms=1_000, most_rows=most_rows).collect()}
     assert got == model_asof(events, table)
 
 
+def test_a_burst_of_one_key_is_cut_into_small_buckets(spark):
+    burst = spark.range(5_000).select(F.lit("busy").alias("_k"), F.expr("timestamp_millis(3000 + id div 5)").alias("ts"))
+    quiet = spark.range(500).select(F.concat(F.lit("u"), F.col("id") % 9).alias("_k"),
+                                    F.timestamp_millis(F.col("id") * 15).alias("ts"))
+    placed = place_in_buckets([burst, quiet], bucket_ms=10_000, most_rows=100)
+    sizes = [[r["count"] for r in side.groupBy("_k", "_b").count().collect()] for side in placed]
+    assert max(sizes[0]) <= 100 and sum(sizes[0]) == 5_000
+    assert len(sizes[1]) == 9 and sum(sizes[1]) == 500
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(MS, st.sampled_from(["x", "y"]), st.integers(0, 3)), min_size=1,
                 max_size=40))

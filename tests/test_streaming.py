@@ -14,10 +14,11 @@ from streamfold.session import new_work_dir
 from streamfold.sources.records import RECORD_SCHEMA, read_topic_stream
 from streamfold.sources.sinks import between
 from streamfold.streaming import jobs
+from streamfold.streaming.batches import FAN_IN, batch_folders, batch_writer, fold_updates, write_once
 from streamfold.streaming.jobs import (PER_MINUTE_SCHEMA, late_views_per_minute_stream,
                                       word_count_stream)
 from streamfold.streaming.keyed_state import FirstLanded
-from streamfold.streaming.replay import fold_updates, land_by_key, run_available
+from streamfold.streaming.replay import land_by_key, run_available
 from tests.records import at, records
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -189,7 +190,6 @@ def test_first_views_come_from_several_batches_and_end_the_query(spark):
 
 
 def test_half_written_folders_are_never_seen(spark):
-    from streamfold.streaming.stored_table import write_once
     work = new_work_dir(spark, "test_write_once")
     # What a write that was cut off leaves behind.
     spark.range(5).write.parquet(f"{work}/out/_staged-0")
@@ -208,3 +208,31 @@ def test_stream_jobs_take_broker_rows(spark):
     run_available(word_count_stream(spark, lines, f"{work}/out", f"{work}/checkpoint"))
     totals = fold_updates(spark, f"{work}/out", ["word"], spark.createDataFrame([], "word string, n bigint").schema)
     assert {r.word: r.n for r in totals.collect()} == {"a": 1, "b": 2}
+
+
+def test_many_update_batches_are_read_from_few_folders(spark):
+    out, rng, newest = f"{new_work_dir(spark, 'test_levels')}/out", random.Random(3), {}
+    schema = spark.createDataFrame([], "word string, n bigint").schema
+    store = batch_writer(out, ["word"])
+    for batch_id in range(FAN_IN ** 2 + FAN_IN + 3):
+        # Some batches are empty, and one is stored again after a failure.
+        changed = {rng.choice("abcdefgh"): batch_id for _ in range(rng.randint(0, 2))}
+        newest |= changed
+        batch = spark.createDataFrame(list(changed.items()), schema).coalesce(1)
+        for _ in range(2 if batch_id == FAN_IN - 1 else 1):
+            store(batch, batch_id)
+    assert len(batch_folders(spark, out)) <= 5
+    assert {r.word: r.n for r in fold_updates(spark, out, ["word"], schema).collect()} == newest
+
+
+def test_users_table_takes_the_last_change_by_record_order_however_late(spark):
+    work = new_work_dir(spark, "test_users_table")
+    second, user = dt.timedelta(seconds=1), json.dumps({"gender": "FEMALE"})
+    batches = [[(0, 0, T0, "a", user), (0, 1, T0 + 9 * second, "b", user)],
+               # The delete of b is older than its row above; that of a is newer.
+               [(0, 2, T0 + second, "b", None), (0, 3, T0 + second, "a", None), (0, 4, T0, "c", user)]]
+    for rows in batches:
+        _land(spark, f"{work}/topic", rows)
+        run_available(jobs.user_table_stream(spark, f"{work}/topic", f"{work}/out", f"{work}/checkpoint"))
+    changes = jobs.user_changes(spark.createDataFrame([], RECORD_SCHEMA)).schema
+    assert sorted(r.userid for r in jobs.stored_users(spark, f"{work}/out", changes).collect()) == ["b", "c"]
