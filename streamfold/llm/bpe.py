@@ -19,7 +19,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ OUTPUT_BYTES = 4 << 20
 DECODE_BYTES = 1 << 18
 BLOCK_CHARS = 1 << 16
 BATCH_CHARS = 1 << 20
+# Longer pieces seldom repeat, so their ids are not remembered.
 LONG_PIECE = 256
 # No id reaches this value, so it can part the ids of texts encoded together.
 MARK = b"\xff\xff\xff\xff"
@@ -185,8 +186,9 @@ class PieceEncoder:
         self.held: list[str] = []
 
     def feed(self, symbols: Iterable[str]) -> Iterator[str]:
-        for symbol in symbols:
-            self.held.append(symbol)
+        symbols = iter(symbols)
+        while taken := list(islice(symbols, max(1, self.block + 1 - len(self.held)))):
+            self.held += taken
             if len(self.held) > self.block:
                 yield from self._settled()
 
@@ -210,74 +212,19 @@ class PieceEncoder:
         self.held = self.held[end:]
 
 
-class PairMerger:
-    """Merges many short pieces at once on arrays: one merge in every piece a step."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        v, ids = vocabulary, vocabulary.ids
-        self.inner = np.array([ids[c] for c in v.characters], dtype=np.int64)
-        self.final = np.array([ids[c + v.suffix] for c in v.characters], dtype=np.int64)
-        self.size = len(v.tokens)
-        codes = np.array([ids[a] * self.size + ids[b] for a, b in v.ranks], dtype=np.int64)
-        order = np.argsort(codes, kind="stable")
-        self.codes = np.append(codes[order], np.iinfo(np.int64).max)
-        self.rank = np.append(order, NO_RANK)
-        self.made = np.array([ids[a + b] for a, b in v.ranks], dtype=np.int64)
-
-    def __call__(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece as bytes; pieces are not empty."""
-        encoded = [p.encode() for p in pieces]
-        length = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        data = np.frombuffer(b"".join(encoded), np.uint8)
-        ends = np.cumsum(length)
-        symbols = self.inner[data]
-        symbols[ends - 1] = self.final[data[ends - 1]]
-        owner = np.repeat(np.arange(len(pieces)), length)
-        done_symbols, done_owner = [], []
-        ranks = self._ranks(symbols, owner, np.arange(len(symbols)))
-        while len(symbols):
-            # Rank first, then place: the least key of a piece is its leftmost best merge.
-            key = np.where(ranks < NO_RANK, ranks * len(symbols) + np.arange(len(symbols)), NO_RANK)
-            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            best = np.minimum.reduceat(key, starts)
-            keep = np.repeat(best < NO_RANK, np.diff(np.append(starts, len(symbols))))
-            if not keep.all():
-                done_symbols.append(symbols[~keep])
-                done_owner.append(owner[~keep])
-            best = best[best < NO_RANK]
-            where = best % len(symbols)
-            symbols[where] = self.made[best // len(symbols)]
-            keep[where + 1] = False
-            merged = np.cumsum(keep)[where] - 1
-            symbols, owner, ranks = symbols[keep], owner[keep], ranks[keep]
-            changed = np.concatenate([merged, merged[merged > 0] - 1])
-            ranks[changed] = self._ranks(symbols, owner, changed)
-        owner = np.concatenate(done_owner)
-        ids = np.concatenate(done_symbols)[np.argsort(owner, kind="stable")].astype("<u4").tobytes()
-        cuts = [0, *(4 * np.cumsum(np.bincount(owner, minlength=len(pieces)))).tolist()]
-        return [ids[i:j] for i, j in zip(cuts, cuts[1:])]
-
-    def _ranks(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Rank of the merge of each symbol at ``at`` with the next one of its piece."""
-        after = np.minimum(at + 1, len(symbols) - 1)
-        pair = symbols[at] * self.size + symbols[after]
-        found = np.searchsorted(self.codes, pair)
-        fits = (self.codes[found] == pair) & (owner[at] == owner[after]) & (after > at)
-        return np.where(fits, self.rank[found], NO_RANK)
-
-
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     No token crosses white space, so a text's ids are those of its chunks put
-    together, and most chunks repeat.  ``merge_new`` gives the ids of pieces not
-    seen before.  Both caches start anew when full, which bounds a worker's memory.
+    together, and most chunks repeat.  Pieces not seen before go through the transducer,
+    or through ``merge_new`` if given, which takes a list of them and must give the same
+    ids.  Both caches start anew when full, which bounds a worker's memory.
     """
 
     def __init__(self, vocabulary: Vocabulary, merge_new: Callable[[list[str]], list[bytes]] | None = None,
                  cache_size: int = CACHE_SIZE):
         self.vocabulary, self.cache_size = vocabulary, cache_size
-        self.merge_new = merge_new or PairMerger(vocabulary)
+        self.merge_new = merge_new or (lambda pieces: list(map(self._transduced, pieces)))
         self.chunks: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -322,7 +269,7 @@ class TextEncoder:
         for m in chain(v.special_pattern.finditer(chunk), [None]):
             pieces = v.pieces(chunk[start:m.start() if m else len(chunk)])
             ids = self._piece_ids({p for p in pieces if len(p) <= LONG_PIECE})
-            out += [ids[p] if len(p) <= LONG_PIECE else self._long(p) for p in pieces]
+            out += [ids[p] if len(p) <= LONG_PIECE else self._transduced(p) for p in pieces]
             if m:
                 out.append(v.special[m[0]].to_bytes(4, "little"))
                 start = m.end()
@@ -337,7 +284,7 @@ class TextEncoder:
         self.pieces.update(zip(new, self.merge_new(new)) if new else ())
         return self.pieces
 
-    def _long(self, piece: str) -> bytes:
+    def _transduced(self, piece: str) -> bytes:
         v, encoder = self.vocabulary, PieceEncoder(self.vocabulary)
         tokens = list(encoder.feed(v.characters[b] for c in piece for b in c.encode()))
         return b"".join([v.ids[t].to_bytes(4, "little") for t in chain(tokens, encoder.finish())])
