@@ -3,7 +3,8 @@
 Very common words are anchors.  Each anchor with the next content words after it is a
 signature: such chains sit in running text and hardly in menus or lists.  A text's
 fingerprint stands for its set of signatures, and two texts are as alike as their sets
-(Jaccard).  Sets whose sizes are too far apart are never compared entry by entry.
+(Jaccard).  ``similar_sets`` finds all like sets of a table: only sets of the same or
+adjacent length partitions meet, on a signature that is rare in both.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from streamfold.llm.function_words import FUNCTION_WORDS
 from streamfold.llm.shards import shard_borders, shard_of
+from streamfold.plans.output import store_table
 
 CHAIN = 2
 OTHER_ANCHORS = 8
@@ -85,7 +87,63 @@ def fingerprint(signatures: np.ndarray) -> str:
 
 def length_partition(size: int, least: float = 0.8) -> int:
     """The partition of a set size: sets two or more partitions apart can't be ``least`` alike."""
-    return 0 if not size else 1 + int(np.log(size) / -np.log(least))
+    return 0 if not size else 1 + int(np.log(size) / -np.log(least) + 1e-9)
+
+
+def signature_sets(documents: DataFrame, least: float = 0.8) -> DataFrame:
+    """``doc_id, fingerprint, signatures, length_partition`` of every row; a null text has no signatures."""
+    row_kind = pa.struct([("fingerprint", pa.string()), ("signatures", pa.list_(pa.int64())),
+                          ("length_partition", pa.int32())])
+
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kinds = WordKinds()
+        for texts in batches:
+            sets = [spot_set(text.as_py(), kinds) for text in texts]
+            yield pa.array([{"fingerprint": fingerprint(x), "signatures": x.view(np.int64),
+                             "length_partition": length_partition(len(x), least)} for x in sets], row_kind)
+
+    describe.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    described = F.arrow_udf(describe, "fingerprint string, signatures array<long>, length_partition int")
+    found = documents.select("doc_id", described.asNondeterministic()(F.col("text").cast("string")).alias("set"))
+    return found.select("doc_id", "set.*")
+
+
+def similar_sets(sets: DataFrame, least: float = 0.8) -> DataFrame:
+    """``fingerprint, other, likeness``: each pair of different sets that are at least ``least`` alike.
+
+    ``sets`` are rows of ``signature_sets`` made with the same ``least``; they also say which
+    documents share a fingerprint, so copies are compared once.  Two sets this alike share one
+    of their rarest signatures: with n in a set, one of the first n - least * n + 1.  Frequent
+    signatures thus hardly bring sets together.  Empty sets are in no pair.
+    """
+    classes = sets.where(F.size("signatures") > 0).groupBy("fingerprint", "length_partition") \
+        .agg(F.first("signatures").alias("signatures"))
+    classes = store_table(sets.sparkSession, classes, "signature_sets")
+    entries = classes.select("fingerprint", "length_partition", F.explode("signatures").alias("signature"))
+    counts = entries.groupBy("signature").agg(F.count("*").alias("n_sets"))
+    ranked = entries.join(counts, "signature").groupBy("fingerprint", "length_partition") \
+        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "signature"))).alias("ranked"))
+    size = F.size("ranked")
+    rare = ranked.select("fingerprint", "length_partition", size.alias("size"), F.explode(
+        F.slice("ranked", F.lit(1), (size - F.ceil(size * least - 1e-9) + 1).cast("int"))).alias("entry")) \
+        .where("entry.n_sets > 1")
+    one = rare.select("entry.signature", "fingerprint", "size", F.col("length_partition").alias("meets"))
+    two = rare.select("entry.signature", F.col("fingerprint").alias("other"), F.col("size").alias("other_size"),
+                      "length_partition", F.explode(F.array("length_partition", F.col("length_partition") - 1)).alias("meets"))
+    pairs = one.join(two, ["signature", "meets"]) \
+        .where((F.col("length_partition") > F.col("meets")) | (F.col("fingerprint") < F.col("other"))) \
+        .where(F.least("size", "other_size") >= F.greatest("size", "other_size") * least - 1e-9) \
+        .select("fingerprint", "other").distinct()
+
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([likeness(x.values.to_numpy(), y.values.to_numpy(), least) for x, y in zip(left, right)],
+                        pa.float64())
+
+    both = pairs.join(classes.select("fingerprint", "signatures"), "fingerprint") \
+        .join(classes.select(F.col("fingerprint").alias("other"), F.col("signatures").alias("others")), "other")
+    alike = both.select(F.least("fingerprint", "other").alias("fingerprint"), F.greatest("fingerprint", "other").alias("other"),
+                        F.arrow_udf(compare, "double")("signatures", "others").alias("likeness"))
+    return alike.where(F.col("likeness") >= least)
 
 
 def compare_neighbours(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
