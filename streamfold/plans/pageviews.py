@@ -132,9 +132,9 @@ def repeat_page_visits(views: DataFrame) -> DataFrame:
 
 # -- jobs over a folder of topics -------------------------------------------
 
-def load_views(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_views(spark: SparkSession, base_dir: str, topic: str = PAGEVIEW_TOPIC) -> DataFrame:
     """Deduplicated, parsed page views of a topic folder."""
-    return parse_views(dedupe_records(read_topic(spark, topic_path(base_dir, PAGEVIEW_TOPIC))))
+    return parse_views(dedupe_records(read_topic(spark, topic_path(base_dir, topic))))
 
 
 def store_views(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ value are skipped.  Tokens are described in ``streamfold.functions.text``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.functions.binary import long_be_bytes, utf8_bytes
 from streamfold.functions.text import (WORD_RUN, contains_ignore_case, lower_tokens, tokens,
                                        utf16_length)
 from streamfold.operators.aggregates import running_sum
-from streamfold.operators.tables import latest_per_key, time_bucket
+from streamfold.operators.tables import latest_per_key, time_bucket, utc_day
 from streamfold.plans.output import store_table
 from streamfold.session import new_work_dir
 from streamfold.sources.documents import document_lines, split_lines_lf
@@ -25,6 +25,7 @@ SEARCH_WORD = "lantern"
 # Running counts split a word's occurrences into buckets of this length.
 COUNT_BUCKET_MS = 60_000
 KEYWORDS = 10
+TRENDS = 10
 
 
 def text_lines(records: DataFrame) -> DataFrame:
@@ -99,6 +100,33 @@ def document_keywords(documents: DataFrame, n: int = KEYWORDS) -> DataFrame:
             .select("doc_id", "pos", "word", "n", "score"))
 
 
+def trending_words(lines: DataFrame, n: int = TRENDS) -> DataFrame:
+    """``day, pos, word, n, earlier, score``: the ``n`` words whose use rose most against all days before.
+
+    The score is the log-likelihood ratio of a word's share of the day's words against its
+    share of all earlier ones.  Only (day, word) counts are compared, never occurrences.
+    """
+    daily = (lines.select(utc_day("ts").alias("day"), F.explode(lower_tokens("value")).alias("word"))
+             .where(F.col("word") != "").groupBy("day", "word").agg(F.count("*").alias("n")))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # One row a day, so a single task can put them in order.
+    totals = (daily.groupBy("day").agg(F.sum("n").alias("_today"))
+              .withColumn("_before", F.sum("_today").over(before)).where(F.col("_before").isNotNull()))
+    of_word = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    used = daily.withColumn("earlier", F.coalesce(F.sum("n").over(of_word), F.lit(0))).join(totals, "day")
+
+    def product(a: str, b: str) -> Column:
+        return F.col(a).cast("decimal(18,0)") * F.col(b).cast("decimal(18,0)")
+
+    share = (F.col("_today") + F.col("_before")) / (F.col("n") + F.col("earlier"))
+    today = F.col("n") * F.ln(F.col("n") / F.col("_today") * share)
+    past = F.when(F.col("earlier") > 0, F.col("earlier") * F.ln(F.col("earlier") / F.col("_before") * share)).otherwise(0.0)
+    scored = used.where(product("n", "_before") > product("earlier", "_today")).withColumn("score", 2 * (today + past))
+    best = Window.partitionBy("day").orderBy(F.round("score", 6).desc(), "word")
+    return (scored.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= n)
+            .select("day", "pos", "word", "n", "earlier", "score"))
+
+
 # -- jobs over a folder of topics -------------------------------------------
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,3 +194,8 @@ def run_ingest_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_document_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten words that set each document apart from the others."""
     return document_keywords(spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet"))
+
+
+def run_trending_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words of each day whose use rose most against all days before."""
+    return trending_words(_lines(spark, base_dir))

@@ -97,3 +97,20 @@ WORD_TOPIC_SQL = "WITH lines AS (" + INGEST_TEXT_LINES_SQL + f"""),
 occ AS (SELECT unnest({tokens('lower(value)')}) AS word FROM lines)
 SELECT encode(word) AS key, unhex(lpad(printf('%X', count(*)), 16, '0')) AS value FROM occ GROUP BY word
 """
+
+TRENDING_WORDS_SQL = "WITH " + TOKENS_CTE + """,
+days AS (SELECT DISTINCT CAST(timezone('UTC', ts) AS DATE) AS day FROM occ WHERE word <> ''),
+uses AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, word FROM occ WHERE word <> ''),
+compared AS (
+  SELECT d.day, u.word, count(*) FILTER (u.day = d.day) AS a, count(*) FILTER (u.day < d.day) AS b
+  FROM days d JOIN uses u ON u.day <= d.day GROUP BY ALL),
+summed AS (
+  SELECT *, sum(a) OVER (PARTITION BY day) AS c, sum(b) OVER (PARTITION BY day) AS d FROM compared),
+scored AS (
+  SELECT *, 2 * (a * ln(a * (c + d) / (c * (a + b)))
+                 + CASE WHEN b > 0 THEN b * ln(b * (c + d) / (d * (a + b))) ELSE 0 END) AS score
+  FROM summed WHERE a > 0 AND a * d > b * c)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY round(score, 6) DESC, word) AS INTEGER) AS pos,
+       word, a AS n, b AS earlier, score
+FROM scored QUALIFY pos <= 10
+"""

@@ -8,11 +8,11 @@ has as many rows to order as there are buckets, however many views.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.operators.joins import asof_join
-from streamfold.operators.tables import time_bucket
+from streamfold.operators.tables import time_bucket, utc_day
 from streamfold.plans.accounts import load_accounts
 from streamfold.plans.output import store_table
 from streamfold.plans.pageviews import load_views, store_views
@@ -24,11 +24,6 @@ GAP_MS = 30 * 60_000
 MOVE_BUCKET_MS = 10_000
 
 
-def utc_day(ts: str) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_millis(ts) / 86_400_000).cast("int"))
-
-
 def known_views(views: DataFrame) -> DataFrame:
     return views.where(F.col("parsed") & F.col("userid").isNotNull())
 

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from streamfold.plans import (accounts, accounts_sql, pageviews, pageviews_sql, profiles,
-                              profiles_sql, text, text_sql, upkeep, upkeep_sql, users, users_sql,
+from streamfold.plans import (accounts, accounts_sql, pageviews, pageviews_sql, population,
+                              population_sql, profiles, profiles_sql, recommendations,
+                              recommendations_sql, text, text_sql, upkeep, upkeep_sql, users, users_sql,
                               visits, visits_sql)
 from streamfold.streaming import jobs as stream_jobs
 from streamfold.streaming import topics
@@ -60,6 +61,10 @@ BATCH = [
     (visits.run_views_per_user_daily, visits_sql.VIEWS_PER_USER_DAILY_SQL),
     (visits.run_daily_retention, visits_sql.DAILY_RETENTION_SQL),
     (visits.run_daily_region_report, visits_sql.DAILY_REGION_REPORT_SQL),
+    (text.run_trending_words, text_sql.TRENDING_WORDS_SQL),
+    (population.run_daily_user_movements, population_sql.DAILY_USER_MOVEMENTS_SQL),
+    (population.run_linked_accounts, population_sql.LINKED_ACCOUNTS_SQL),
+    (recommendations.run_recommend_pages, recommendations_sql.RECOMMEND_PAGES_SQL),
     (upkeep.run_audit_topics, upkeep_sql.AUDIT_TOPICS_SQL),
     (upkeep.run_erase_deleted_users, upkeep_sql.ERASE_DELETED_USERS_SQL),
 ]
