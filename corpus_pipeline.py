@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamfold.llm.bpe import tokenize_documents
-from streamfold.llm.components import stored
 from streamfold.llm.decontamination import drop_contaminated
 from streamfold.llm.near_duplicates import drop_near_duplicates
 from streamfold.llm.quality import keep_good_quality
 from streamfold.llm.toxicity import drop_toxic
+from streamfold.operators.components import stored
 
 # Each stage takes (spark, documents, folder) and works on what the one before it kept.
 STAGES = [

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamfold.llm.components import stored
+from streamfold.operators.components import stored
 
 LONGEST = 3
 LEAST_COUNT = 10

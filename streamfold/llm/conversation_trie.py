@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamfold.llm.components import stored
 from streamfold.operators.aggregates import running_sum
+from streamfold.operators.components import stored
 
 BAND_TURNS = 4096
 SHARD_TURNS = 200_000

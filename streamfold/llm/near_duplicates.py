@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamfold.llm.components import connected_components, stored
+from streamfold.operators.components import connected_components, stored
 
 TREES = 12
 STEP = 4

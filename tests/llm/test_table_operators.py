@@ -2,7 +2,8 @@
 
 import random
 
-from streamfold.llm import chat, components, decontamination, near_duplicates, warc
+from streamfold.llm import chat, decontamination, near_duplicates, warc
+from streamfold.operators import components
 from streamfold.session import new_work_dir
 from tests.compare import assert_same
 
