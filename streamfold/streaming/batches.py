@@ -70,13 +70,13 @@ def batch_folders(spark: SparkSession, path: str, first: int = 0, last: int | No
     return chosen
 
 
-def batch_writer(path: str, keys: list[str] | None = None, order: list[str] | None = None):
+def batch_writer(path: str, keys: list[str] | None = None, order: list[str] | None = None, sums: bool = False):
     """A ``foreachBatch`` function that stores each batch under its id.
 
     A batch replayed after a failure finds its completed folder and writes
     nothing, so the output is exactly-once.  With ``keys`` the rows are updates of a keyed
     table, and older batches are merged: of each key the last row by ``order`` stays, by
-    default that of the latest batch.
+    default that of the latest batch.  With ``sums`` the updates are numbers to add up per key.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
@@ -86,13 +86,16 @@ def batch_writer(path: str, keys: list[str] | None = None, order: list[str] | No
             first = batch_id + 1 - count
             if folders := batch_folders(batch.sparkSession, path, first, batch_id):
                 rows = batch.sparkSession.read.parquet(*folders)
-                write_once(_latest(rows, keys, order), batch_path(path, first, batch_id))
+                write_once(_merged(rows, keys, order, sums), batch_path(path, first, batch_id))
             count *= FAN_IN
     return write
 
 
-def _latest(updates: DataFrame, keys: list[str], order: list[str] | None) -> DataFrame:
-    return latest_per_key(updates, keys, [c for c in updates.columns if c not in keys], order or ["batch_id"])
+def _merged(updates: DataFrame, keys: list[str], order: list[str] | None, sums: bool) -> DataFrame:
+    others = [c for c in updates.columns if c not in keys]
+    if sums:
+        return updates.groupBy(*keys).agg(*((F.max if c == "batch_id" else F.sum)(c).alias(c) for c in others))
+    return latest_per_key(updates, keys, others, order or ["batch_id"])
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -101,9 +104,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) ->
 
 
 def fold_updates(spark: SparkSession, path: str, keys: list[str], schema: T.StructType,
-                 order: list[str] | None = None) -> DataFrame:
-    """The latest row per key over all batches written by ``batch_writer``; none if there are no batches."""
+                 order: list[str] | None = None, sums: bool = False) -> DataFrame:
+    """The latest row (or the sums) per key over all batches written by ``batch_writer``; none without batches."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     folders = batch_folders(spark, path)
     updates = spark.read.schema(full).parquet(*folders) if folders else spark.createDataFrame([], full)
-    return _latest(updates, keys, order).select(*schema.fieldNames())
+    return _merged(updates, keys, order, sums).select(*schema.fieldNames())
