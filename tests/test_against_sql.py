@@ -9,7 +9,7 @@ from streamfold.plans import (accounts, accounts_sql, pageviews, pageviews_sql,
                               recommendations_sql, text, text_sql, upkeep, upkeep_sql, users, users_sql,
                               visits, visits_sql)
 from streamfold.streaming import jobs as stream_jobs
-from streamfold.streaming import topics
+from streamfold.streaming import reports, reports_sql, topics
 from tests.compare import assert_same
 
 BATCH = [
@@ -82,6 +82,8 @@ STREAMS = [
     (stream_jobs.run_pageviews_female_like_89_stream, users_sql.PAGEVIEWS_FEMALE_LIKE_89_SQL),
     (stream_jobs.run_pageviews_regions_table, users_sql.PAGEVIEWS_REGIONS_SQL),
     (stream_jobs.run_enrich_late_mobile_views, users_sql.MOBILE_VIEWERS_SQL),
+    (reports.run_daily_page_report, reports_sql.DAILY_PAGE_REPORT_SQL),
+    (reports.run_page_traffic_alerts, reports_sql.PAGE_TRAFFIC_ALERTS_SQL),
     (topics.run_first_pageids_stream, pageviews_sql.FIRST_PAGEIDS_SQL),
     (topics.run_route_pageview_topic, pageviews_sql.ROUTE_PAGEVIEW_TOPIC_SQL),
 ]
