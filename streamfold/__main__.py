@@ -12,12 +12,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from streamfold.plans import accounts, pageviews, profiles, text, upkeep, users, visits
+from streamfold.plans import (accounts, churn, pageviews, population, privacy, profiles, recommendations, text, upkeep,
+                              users, visits)
 from streamfold.session import build_session
 from streamfold.streaming import jobs as stream_jobs
-from streamfold.streaming import topics
+from streamfold.streaming import reports, topics
 
-MODULES = [text, pageviews, accounts, profiles, users, visits, upkeep, stream_jobs, topics]
+MODULES = [text, pageviews, accounts, profiles, users, population, churn, recommendations, visits, upkeep, privacy,
+           stream_jobs, reports, topics]
 
 
 def find_jobs() -> dict:
