@@ -46,7 +46,8 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], out: str,
     bucket.  A key holding a large share of all rows is split across its
     buckets.  Keys must not be null when ``bucket`` is given; the plain
     equi-join keeps the window's partitioning, so the large side is not
-    shuffled again.
+    shuffled again.  It is a merge join at every size: the bucket totals can be
+    nearly as many as the rows, and estimates made before the run miss that.
     """
     w = (weight if weight is not None else F.lit(1)).cast("bigint")
     frame = (Window.unboundedPreceding, Window.currentRow)
@@ -60,6 +61,6 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], out: str,
                          F.coalesce(F.sum("_bucket_total").over(w_k), F.lit(0)).alias("_base"))
     w_in = Window.partitionBy(*keys, bucket).orderBy(*order_cols).rowsBetween(*frame)
     inner = with_w.withColumn("_in_bucket", F.sum("_w").over(w_in))
-    return (inner.join(base, [*keys, bucket], "inner")
+    return (inner.join(base.hint("merge"), [*keys, bucket], "inner")
             .withColumn(out, F.col("_base") + F.col("_in_bucket"))
             .drop("_w", "_in_bucket", "_base"))

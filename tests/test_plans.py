@@ -45,6 +45,12 @@ def test_a_busy_minute_is_counted_in_parts(spark):
     assert windows and all("_b#" in line for line in windows)
 
 
+@pytest.mark.parametrize("job", [pageviews.run_views_per_minute_changelog, text.run_word_count_changelog])
+def test_running_counts_broadcast_nothing(spark, data_root, job):
+    # Bucket totals grow with the topic, so they must not be gathered on one machine.
+    assert "BroadcastExchange" not in _plan(job(spark, os.path.join(data_root, "sf0.01")))
+
+
 def test_asof_jobs_parse_views_once(spark, data_root):
     files = users.run_pageview_user_asof(spark, os.path.join(data_root, "sf0.001")).inputFiles()
     assert any("typed_pageviews" in f for f in files)
