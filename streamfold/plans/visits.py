@@ -44,7 +44,8 @@ def user_sessions(views: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
              .agg(F.count("*").alias("n"), F.min(view).alias("first"), F.max(view).alias("last")))
     buckets = pages.groupBy("userid", "_b").agg(F.min("first.ts").alias("first_ts"), F.max("last.ts").alias("last_ts"))
     sessions = number_sessions(buckets, gap_ms).select("userid", "_b", "session")
-    per_page = (pages.join(sessions, ["userid", "_b"]).groupBy("userid", "session", "pageid")
+    # There are as many buckets as visits at least, so they are never broadcast.
+    per_page = (pages.join(sessions.hint("merge"), ["userid", "_b"]).groupBy("userid", "session", "pageid")
                 .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")))
     return (per_page.groupBy("userid", "session")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("views"),

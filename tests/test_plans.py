@@ -1,10 +1,11 @@
 """Physical plan checks: JVM-only operators, pruned scans, no Cartesian products."""
 
 import os
+import re
 
 import pytest
 
-from streamfold.plans import accounts, pageviews, profiles, text, users
+from streamfold.plans import accounts, pageviews, profiles, recommendations, text, users, visits
 from tests.records import records
 
 JOBS = [text.run_word_count_changelog, text.run_all_words, pageviews.run_views_per_minute_changelog,
@@ -51,6 +52,10 @@ def test_running_counts_broadcast_nothing(spark, data_root, job):
     assert "BroadcastExchange" not in _plan(job(spark, os.path.join(data_root, "sf0.01")))
 
 
+def test_visits_broadcast_nothing(spark, data_root):
+    assert "BroadcastExchange" not in _plan(visits.run_user_sessions(spark, os.path.join(data_root, "sf0.01")))
+
+
 def test_asof_jobs_parse_views_once(spark, data_root):
     files = users.run_pageview_user_asof(spark, os.path.join(data_root, "sf0.001")).inputFiles()
     assert any("typed_pageviews" in f for f in files)
