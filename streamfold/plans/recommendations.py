@@ -10,6 +10,8 @@ from streamfold.plans.pageviews import load_views
 from streamfold.plans.upkeep import MOBILE_TOPIC
 
 PAGES_EACH = 5
+# Scores that a task adds up at once: few enough to stay in memory.
+SCORES_AT_ONCE = 1_000_000
 
 
 def page_likeness(seen: DataFrame) -> DataFrame:
@@ -32,8 +34,11 @@ def recommend_pages(seen: DataFrame, likeness: DataFrame, n: int = PAGES_EACH) -
 
     ``seen`` has distinct ``userid, pageid``.  It is shuffled once, by user.  While the table
     of likenesses is small enough to be broadcast, scores are summed and ranked where they are.
+    A user may get a score for every page, so the users are dealt out by that number.
     """
-    candidates = (seen.repartition("userid").withColumnRenamed("pageid", "other").join(likeness, "other")
+    users, pages = seen.agg(F.approx_count_distinct("userid"), F.approx_count_distinct("pageid")).first()
+    parts = max(seen.sparkSession.sparkContext.defaultParallelism, -(-users * pages // SCORES_AT_ONCE))
+    candidates = (seen.repartition(parts, "userid").withColumnRenamed("pageid", "other").join(likeness, "other")
                   .groupBy("userid", "pageid")
                   .agg(F.sum("likeness").alias("score"), F.bool_or(F.col("pageid") == F.col("other")).alias("known"))
                   .where(~F.col("known") & (F.col("score") > 0)))

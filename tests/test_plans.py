@@ -60,3 +60,11 @@ def test_asof_jobs_parse_views_once(spark, data_root):
     files = users.run_pageview_user_asof(spark, os.path.join(data_root, "sf0.001")).inputFiles()
     assert any("typed_pageviews" in f for f in files)
     assert not any("pageview_records" in f for f in files)
+
+
+def test_users_are_dealt_out_by_the_number_of_scores(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "SCORES_AT_ONCE", 10)
+    seen = spark.createDataFrame([(f"u{i}", f"p{(i + j) % 10}") for i in range(40) for j in range(3)], "userid string, pageid string")
+    plan = _plan(recommendations.recommend_pages(seen, recommendations.page_likeness(seen)))
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(userid#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert parts and all(30 <= n <= 50 for n in parts)
