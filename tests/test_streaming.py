@@ -17,7 +17,7 @@ from streamfold.streaming import jobs
 from streamfold.streaming.batches import FAN_IN, batch_folders, batch_writer, fold_updates, write_once
 from streamfold.streaming.jobs import (PER_MINUTE_SCHEMA, late_views_per_minute_stream,
                                       word_count_stream)
-from streamfold.streaming.keyed_state import FirstLanded
+from streamfold.streaming.keyed_state import AsOfValues, FirstLanded, RunningSums
 from streamfold.streaming.replay import land_by_key, run_available
 from tests.records import at, records
 
@@ -76,12 +76,14 @@ def test_word_counts_resume_from_checkpoint(spark):
 class Held:
     """A state variable in memory."""
 
-    value = None
+    value, calls = None, 0
 
     def get(self):
+        self.calls += 1
         return self.value
 
     def update(self, value):
+        self.calls += 1
         self.value = value
 
 
@@ -99,6 +101,36 @@ def test_seen_offsets_are_kept_as_intervals():
     assert first.seen.value == ([100, 500], [399, 599])
 
 
+def test_state_is_read_and_stored_once_for_all_keys():
+    rng, seen = random.Random(5), {}
+    sums = RunningSums({"keys": ["word"], "order": ["place"], "out": ["place", "word", "n"]}, "n")
+    sums.totals = Held()
+    for start in (0, 500):
+        rows = [(start + i, f"w{rng.randint(0, 200)}", rng.randint(0, 3)) for i in range(500)]
+        frame = pd.DataFrame(rng.sample(rows, 500), columns=["place", "word", "weight_"])
+        out = pd.concat(sums.handleInputRows(None, iter([frame[:200], frame[200:]]), None))
+        for (place, word, weight), got in zip(rows, out.itertuples(index=False, name=None), strict=True):
+            seen[word] = seen.get(word, 0) + weight
+            assert got == (place, word, seen[word])
+    assert sums.totals.calls == 4
+
+
+def test_superseded_versions_leave_the_state_after_the_allowance():
+    kept = AsOfValues(["v_now"], ["at_", "matched", "v_now"], keep_ms=10)
+    kept.versions = Held()
+
+    def send(*rows):
+        columns = ["key_", "side_", "deleted_", "v_now", "partition", "offset", "at_"]
+        frame = pd.DataFrame([(k, side, False, v, 0, at_ms, at_ms * 1000) for k, side, v, at_ms in rows], columns=columns)
+        return [x for f in kept.handleInputRows(None, iter([frame]), None) for x in f["v_now"]]
+
+    send(("a", 0, "a1", 1), ("a", 0, "a5", 5), ("b", 0, "b1", 1))
+    assert send(("a", 1, None, 3), ("b", 1, None, 9), (None, 1, None, 9), ("a", 0, "a20", 20)) == ["a1", "b1", None]
+    # At 20, the allowance reaches back to 10, where a5 was valid.
+    assert [None if pd.isna(x) else x for x in send(("a", 1, None, 3), ("a", 1, None, 10), ("a", 1, None, 30))] == [None, "a5", "a20"]
+    assert kept.versions.calls == 5
+
+
 def shop_records(spark):
     """Made-up profile changes and purchases, many at the same instants."""
     rng = random.Random(7)
