@@ -268,3 +268,13 @@ def test_users_table_takes_the_last_change_by_record_order_however_late(spark):
         run_available(jobs.user_table_stream(spark, f"{work}/topic", f"{work}/out", f"{work}/checkpoint"))
     changes = jobs.user_changes(spark.createDataFrame([], RECORD_SCHEMA)).schema
     assert sorted(r.userid for r in jobs.stored_users(spark, f"{work}/out", changes).collect()) == ["b", "c"]
+
+
+def test_word_changelog_reads_a_backlog_in_small_batches(spark, monkeypatch):
+    work = new_work_dir(spark, "test_small_text_batches")
+    monkeypatch.setattr(jobs, "TEXT_BATCH_BYTES", 1)
+    for i in range(3):
+        _land(spark, f"{work}/topic", [(0, i, T0 + dt.timedelta(seconds=i), None, "a a")])
+    run_available(jobs.word_changelog_stream(spark, f"{work}/topic", f"{work}/out", f"{work}/checkpoint"))
+    assert sorted(r.n for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2, 3, 4, 5, 6]
+    assert spark.read.text(f"{work}/checkpoint/commits").select("value").count() > 2
