@@ -17,10 +17,10 @@ from streamfold.operators.tables import utc_day
 from streamfold.plans.pageviews import MINUTE_MS, PAGEVIEW_TOPIC, parse_views
 from streamfold.plans.upkeep import MOBILE_TOPIC
 from streamfold.session import new_work_dir
-from streamfold.sources.records import RECORD_COLUMNS, RECORD_ORDER, read_topic, read_topic_stream, topic_path
+from streamfold.sources.records import RECORD_COLUMNS, read_topic, read_topic_stream, topic_path
 from streamfold.sources.sinks import land_segment
 from streamfold.streaming.batches import batch_folders, batch_writer, fold_updates
-from streamfold.streaming.keyed_state import first_landed, running_sums
+from streamfold.streaming.keyed_state import first_landed
 from streamfold.streaming.replay import by_arrival, run_available
 
 SEGMENTS = 2
@@ -48,22 +48,22 @@ def _paged_views(records: DataFrame) -> DataFrame:
 def page_report_stream(web: DataFrame, app: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
     """What each micro-batch adds to the daily report, from streams of website and app records.
 
-    The state counts views per day, page and user.  A user's first view of a page on a day adds
-    one to its users, so distinct users are exact although no list of them is ever read.
+    A user's first view of a page on a day adds one to its users, so distinct users are exact
+    although no list of them is ever read.  A landing restart's copies add no user, and
+    their views are left out.
     """
     views = reduce(DataFrame.unionByName, [
-        _paged_views(records).select(*RECORD_ORDER, "pageid", F.lit(is_app).alias("app"), F.unix_date(utc_day("ts")).alias("day"),
-                                     # Marked, so that no userid can be taken for a missing one.
-                                     F.coalesce(F.concat(F.lit("u"), "userid"), F.lit("")).alias("person"))
+        _paged_views(records).select("partition", "offset", "userid", "pageid", F.lit(is_app).alias("app"), utc_day("ts").alias("day"))
         for records, is_app in ((web, False), (app, True))])
-    seen = running_sums(first_landed(views, ["app", "partition"]), [*REPORT_KEYS, "person"], RECORD_ORDER, "n",
-                        [*REPORT_KEYS, "person", "app"])
+    landed = first_landed(views.drop("userid"), ["app", "partition"])
+    people = views.where(F.col("userid").isNotNull()).select(*REPORT_KEYS, "userid").dropDuplicates()
+    seen = landed.select(*REPORT_KEYS, "app").unionByName(people.select(*REPORT_KEYS, F.lit(None).cast("boolean").alias("app")))
     store = batch_writer(out, REPORT_KEYS, sums=True)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy(F.date_from_unix_date("day").alias("day"), "pageid").agg(
+        changes = batch.groupBy(*REPORT_KEYS).agg(
             F.count_if(~F.col("app")).alias("web_views"), F.count_if("app").alias("app_views"),
-            F.count_if((F.col("n") == 1) & (F.col("person") != "")).alias("users")).persist()
+            F.count_if(F.col("app").isNull()).alias("users")).persist()
         store(changes, batch_id)
         changes.unpersist()
 

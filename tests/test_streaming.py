@@ -278,3 +278,22 @@ def test_word_changelog_reads_a_backlog_in_small_batches(spark, monkeypatch):
     run_available(jobs.word_changelog_stream(spark, f"{work}/topic", f"{work}/out", f"{work}/checkpoint"))
     assert sorted(r.n for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2, 3, 4, 5, 6]
     assert spark.read.text(f"{work}/checkpoint/commits").select("value").count() > 2
+
+
+def test_page_report_counts_people_in_the_engines_own_state(spark):
+    from streamfold.streaming import reports
+    work, day = new_work_dir(spark, "test_page_report"), 86_400
+    view = '{"userid": "%s", "pageid": "p"}'
+    # Offset 1 comes again as a copy; u is late for the first day, and there already.
+    pieces = [([(0, 0, 5, None, view % "u"), (0, 1, day, None, view % "v")], [(0, 0, 6, None, view % "u")]),
+              ([(0, 1, day, None, view % "v"), (0, 2, 7, None, view % "u")], [(0, 1, 8, None, '{"pageid": "p"}')])]
+    for web, app in pieces:
+        for name, rows in (("web", web), ("app", app)):
+            records(spark, rows).write.mode("append").parquet(f"{work}/{name}")
+        writer = reports.page_report_stream(*(read_topic_stream(spark, f"{work}/{name}") for name in ("web", "app")),
+                                            f"{work}/out", f"{work}/checkpoint")
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert "dedupe" in {o["operatorName"] for o in json.loads(query.lastProgress.json)["stateOperators"]}
+    found = reports.stored_report(spark, f"{work}/out").orderBy("day").collect()
+    assert [(r.web_views, r.app_views, r.users) for r in found] == [(2, 2, 1), (1, 0, 1)]
