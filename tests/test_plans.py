@@ -68,3 +68,11 @@ def test_users_are_dealt_out_by_the_number_of_scores(spark, monkeypatch):
     plan = _plan(recommendations.recommend_pages(seen, recommendations.page_likeness(seen)))
     parts = [int(n) for n in re.findall(r"hashpartitioning\(userid#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
     assert parts and all(30 <= n <= 50 for n in parts)
+
+
+def test_word_counts_stay_with_their_documents(spark):
+    documents = spark.createDataFrame([(1, "a a b"), (2, "A c"), (3, None)], "doc_id long, text string")
+    found = text.document_keywords(documents)
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, word#", _plan(found))
+    assert [(r.doc_id, r.pos, r.word, r.n) for r in found.orderBy("doc_id", "pos").collect()] == \
+        [(1, 1, "b", 1), (1, 2, "a", 2), (2, 1, "c", 1), (2, 2, "a", 1)]
