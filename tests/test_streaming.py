@@ -8,6 +8,7 @@ import shutil
 import uuid
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from streamfold.plans import profiles
 from streamfold.session import new_work_dir
@@ -17,8 +18,8 @@ from streamfold.streaming import jobs
 from streamfold.streaming.batches import FAN_IN, batch_folders, batch_writer, fold_updates, write_once
 from streamfold.streaming.jobs import (PER_MINUTE_SCHEMA, late_views_per_minute_stream,
                                       word_count_stream)
-from streamfold.streaming.keyed_state import AsOfValues, FirstLanded, RunningSums
-from streamfold.streaming.replay import land_by_key, run_available
+from streamfold.streaming.keyed_state import AsOfValues, FirstLanded, PackedRows, RunningSums, pack_rows, side_bucket
+from streamfold.streaming.replay import land_by_key, run_available, state_partitions_by_cores
 from tests.records import at, records
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -131,6 +132,36 @@ def test_superseded_versions_leave_the_state_after_the_allowance():
     assert kept.versions.calls == 5
 
 
+def test_rows_reach_keyed_state_as_few_tables(spark):
+    rows = spark.range(10_000).selectExpr("id % 3 as part", "id", "if(id % 2 = 0, null, id + (1L << 60)) as big", "'p' as page")
+    packed = pack_rows(rows.coalesce(1), ["part"]).collect()
+    assert sorted(r["part"] for r in packed) == [0, 1, 2]
+    seen = PackedRows(FirstLanded())
+    seen.processor.handleInputRows = lambda key, frames, timers: frames
+    for row in packed:
+        frame, = seen.handleInputRows(None, iter([pd.DataFrame({"packed_": [row["packed_"]]})]), None)
+        assert sorted(frame["id"]) == list(range(row["part"], 10_000, 3))
+        assert all(b is None if i % 2 == 0 else b == i + (1 << 60) for i, b in zip(frame["id"], frame["big"]))
+
+
+def test_micro_batches_of_a_landing_share_no_bucket_of_state(spark):
+    work = new_work_dir(spark, "test_buckets_in_files")
+    land_by_key(jobs.purchase_events(*shop_records(spark)), f"{work}/merged")
+    files = spark.read.parquet(f"{work}/merged").select(side_bucket(), F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("bucket_").distinct().count()
+
+
+def test_state_of_merged_topics_has_at_most_two_parts_a_core(spark):
+    name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(name, "600")
+    try:
+        with state_partitions_by_cores(spark):
+            assert int(spark.conf.get(name)) == 2 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get(name) == "600"
+    finally:
+        spark.conf.set(name, before)
+
+
 def shop_records(spark):
     """Made-up profile changes and purchases, many at the same instants."""
     rng = random.Random(7)
