@@ -310,13 +310,16 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     texts = stored(rows.hint("merge").join(wanted, "doc_id", "left_semi"), "texts")
 
     groups, growing = documents.sparkSession.createDataFrame([], "node long, component long"), True
+    # At first each document is its own component, so there is nothing to look up.
+    across = pairs.withColumns({"x": F.col("a"), "y": F.col("b")})
     while growing:
-        groups, pairs, growing = star_round(pairs, groups, texts, width, percent)
+        groups, pairs, growing = star_round(across, groups, texts, width, percent)
+        across = _across(pairs, groups)
     crowded = stored(crowded_documents(sketched, regions, groups), "crowded")
     rare, growing = rare_shingles(crowded, texts, groups, width, percent), True
     while growing:
         first = meetings(one_of_each_component(in_components(rare, groups)), percent)
-        groups, _, growing = star_round(first, groups, texts, width, percent)
+        groups, _, growing = star_round(_across(first, groups), groups, texts, width, percent)
     rest = pairs.unionAll(meetings(in_components(rare, groups), percent)).groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
     found = stored(confirm(stored(_across(rest, groups), "candidates"), texts, width, percent), "links", TEXTS_AT_ONCE)
     groups = merge_components(groups, found)
@@ -328,10 +331,10 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def star_round(pairs: DataFrame, groups: DataFrame, texts: DataFrame, width: int,
+def star_round(across: DataFrame, groups: DataFrame, texts: DataFrame, width: int,
                percent: int) -> tuple[DataFrame, DataFrame, bool]:
-    """Test one pair for each component; the new groups, the other pairs, and whether to go on so."""
-    across = stored(_across(pairs, groups), "candidates")
+    """Test one of the pairs ``across`` for each component; the new groups, the other pairs, and whether to go on so."""
+    across = stored(across, "candidates")
     chosen = stored(_one_each(across), "chosen")
     found = stored(confirm(chosen, texts, width, percent).distinct(), "links", TEXTS_AT_ONCE)
     tested, linked = chosen.count(), found.count()

@@ -97,6 +97,27 @@ def test_comparisons_grow_with_a_group_of_near_copies_and_not_with_its_square(sp
     assert totals[1] < 2.5 * totals[0]
 
 
+def test_candidates_are_not_joined_with_components_before_there_are_any(spark, monkeypatch):
+    looked_up, across = [], near_duplicates._across
+
+    def count_pairs(pairs, groups):
+        if groups.isEmpty():
+            looked_up.append(pairs.count())
+        return across(pairs, groups)
+
+    monkeypatch.setattr(near_duplicates, "_across", count_pairs)
+    rng = random.Random(9)
+    base, texts = rng.choices(WORDS, k=80), []
+    for _ in range(200):
+        copy = list(base)
+        for _ in range(2):
+            copy[rng.randrange(80)] = rng.choice(WORDS)
+        texts.append(" ".join(copy))
+    assert found_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == groups_by_brute_force(texts)
+    # Only the links found in the first round, at most one for each document.
+    assert sum(looked_up) <= len(texts)
+
+
 def test_few_links_join_two_families_of_near_copies(spark):
     rng = random.Random(8)
     texts = []
