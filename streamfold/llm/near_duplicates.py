@@ -153,9 +153,10 @@ def _neighbours(keys: np.ndarray, docs: np.ndarray, tree: np.ndarray, old: int)
 
     A row looks back until it meets a neighbour that is sure to be similar, or
     ``ENOUGH`` that probably are.  Also returned are the rows that stopped there or were
-    cut off by ``REACH``: they may be similar to documents further back.
+    cut off by ``REACH``: they may be similar to documents further back.  As these are looked
+    up exactly in their whole region later, only their likeliest pair is returned.
     """
-    found, partners = [], np.zeros(len(docs), dtype=np.int8)
+    found, partners = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], np.zeros(len(docs), dtype=np.int8)
     looking = np.arange(old, len(docs))
     for k in range(1, REACH + 1):
         looking = looking[looking >= k]
@@ -166,14 +167,17 @@ def _neighbours(keys: np.ndarray, docs: np.ndarray, tree: np.ndarray, old: int)
             break
         estimate = (keys[looking] == keys[looking - k]).mean(axis=1)
         likely = estimate >= LEAST_ESTIMATE
-        one, other = docs[looking[likely]], docs[looking[likely] - k]
-        found.append((np.minimum(one, other), np.maximum(one, other), estimate[likely]))
+        found.append((looking[likely], looking[likely] - k, estimate[likely]))
         partners[looking] += np.where(estimate >= SURE_ESTIMATE, ENOUGH + 1, estimate >= PROBABLE_ESTIMATE).astype(np.int8)
         looking = looking[partners[looking] < ENOUGH]
     open_rows = np.concatenate([looking, np.flatnonzero(partners >= ENOUGH)])
-    if not found:
-        return [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)], open_rows
-    return [np.concatenate(x) for x in zip(*found)], open_rows
+    row, other, estimate = (np.concatenate(x) for x in zip(*found))
+    best_first = np.lexsort((-estimate, row))
+    row, other, estimate = row[best_first], other[best_first], estimate[best_first]
+    kept = ~np.isin(row, open_rows)
+    kept[np.unique(row, return_index=True)[1]] = True
+    one, other = docs[row[kept]], docs[other[kept]]
+    return [np.minimum(one, other), np.maximum(one, other), estimate[kept]], open_rows
 
 
 def region_members(sketches: DataFrame, regions: DataFrame) -> DataFrame:

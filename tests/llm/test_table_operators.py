@@ -118,6 +118,20 @@ def test_candidates_are_not_joined_with_components_before_there_are_any(spark, m
     assert sum(looked_up) <= len(texts)
 
 
+def test_documents_looked_up_exactly_later_bring_few_candidates(spark):
+    rng = random.Random(5)
+    base, texts = rng.choices(WORDS, k=300), []
+    for _ in range(400):
+        copy = list(base)
+        for place in rng.sample(range(300), 7):
+            copy[place] = rng.choice(WORDS)
+        texts.append(" ".join(copy))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketches = near_duplicates.add_sketches(df, 4)
+    pairs = near_duplicates.forest_candidates(sketches).where("region is null").select("a", "b").distinct().count()
+    assert 400 < pairs < 400 * near_duplicates.TREES * 2
+
+
 def test_few_links_join_two_families_of_near_copies(spark):
     rng = random.Random(8)
     texts = []
