@@ -6,6 +6,7 @@ import re
 import pytest
 
 from streamfold.plans import accounts, pageviews, profiles, recommendations, text, users, visits
+from streamfold.streaming.replay import by_arrival
 from tests.records import records
 
 JOBS = [text.run_word_count_changelog, text.run_all_words, pageviews.run_views_per_minute_changelog,
@@ -76,3 +77,10 @@ def test_word_counts_stay_with_their_documents(spark):
     assert not re.search(r"hashpartitioning\(doc_id#\d+L?, word#", _plan(found))
     assert [(r.doc_id, r.pos, r.word, r.n) for r in found.orderBy("doc_id", "pos").collect()] == \
         [(1, 1, "b", 1), (1, 2, "a", 2), (2, 1, "c", 1), (2, 2, "a", 1)]
+
+
+def test_slices_by_arrival_do_not_gather_a_log_partition_in_one_task(spark):
+    rows = [(p, i, i, None, "{}") for p in range(2) for i in range(4)]
+    sliced = by_arrival(records(spark, rows), 2)
+    assert "SortMergeJoin" not in _plan(sliced)
+    assert {(r["offset"], r["slice"]) for r in sliced.collect()} == {(0, 0), (1, 0), (2, 1), (3, 1)}
