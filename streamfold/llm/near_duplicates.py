@@ -271,7 +271,7 @@ def meetings(rare: DataFrame, percent: int) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``a, b`` pairs whose full sets share at least ``percent`` of their union."""
+    """The ``pairs`` whose full sets share at least ``percent`` of their union; ``a, b`` name the documents."""
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = WordHashes()
         for left, right in batches:
@@ -284,10 +284,9 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 
     similar.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     check = F.arrow_udf(similar, "boolean").asNondeterministic()
-    return pairs.select("a", "b") \
-        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a") \
+    return pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a") \
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b") \
-        .select("a", "b", check("text_a", "text_b").alias("linked")).where("linked").select("a", "b")
+        .select(*pairs.columns, check("text_a", "text_b").alias("linked")).where("linked").drop("linked")
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -342,14 +341,13 @@ def star_round(across: DataFrame, groups: DataFrame, texts: DataFrame, width: in
     chosen = stored(_one_each(across), "chosen")
     found = stored(confirm(chosen, texts, width, percent).distinct(), "links", TEXTS_AT_ONCE)
     tested, linked = chosen.count(), found.count()
-    rest = across.select("a", "b", "estimate").join(chosen, ["a", "b"], "left_anti")
+    rest = across.select("a", "b", "estimate").join(chosen.select("a", "b"), ["a", "b"], "left_anti")
     return merge_components(groups, found) if linked else groups, rest, linked > WORTH_A_ROUND * tested
 
 
 def merge_components(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, component`` after the ``links``; components, not their documents, are the nodes that get merged."""
-    edges = _across(links.select("a", "b", F.lit(0.0).alias("estimate")), groups)
-    merged = connected_components(edges.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    """``node, component`` after the ``links``; the components ``x, y`` that they join get merged, not their documents."""
+    merged = connected_components(links.select(F.col("x").alias("a"), F.col("y").alias("b")))
     moved = merged.select(F.col("node").alias("component"), F.col("component").alias("to"))
     old = groups.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
     return stored(old.unionAll(merged.join(groups, "node", "left_anti").select("node", "component")), "groups")
@@ -363,11 +361,11 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _one_each(pairs: DataFrame) -> DataFrame:
-    """For each component ``x`` or ``y`` one pair: a likely one to the least partner, so that stars form."""
-    ends = pairs.select("a", "b", "estimate", F.col("x").alias("own"), F.col("y").alias("partner")).unionAll(
-        pairs.select("a", "b", "estimate", F.col("y").alias("own"), F.col("x").alias("partner")))
-    rank = F.struct(F.least(F.col("estimate"), F.lit(0.9)).alias("likely"), (-F.col("partner")).alias("low"), "a", "b")
-    return ends.groupBy("own").agg(F.max(rank).alias("best")).select("best.a", "best.b").distinct()
+    """``a, b, x, y``: for each component ``x`` or ``y`` one pair, a likely one to the least partner, so that stars form."""
+    ends = pairs.select("*", F.col("x").alias("own"), F.col("y").alias("partner")).unionAll(
+        pairs.select("*", F.col("y").alias("own"), F.col("x").alias("partner")))
+    rank = F.struct(F.least(F.col("estimate"), F.lit(0.9)).alias("likely"), (-F.col("partner")).alias("low"), "a", "b", "x", "y")
+    return ends.groupBy("own").agg(F.max(rank).alias("best")).select("best.a", "best.b", "best.x", "best.y").distinct()
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,15 @@ def test_components_of_chains_stars_and_loops(spark):
     assert {r["node"]: r["component"] for r in got.collect()} == component_of(e for e in edges if e[0] is not None)
 
 
+def test_links_that_are_stars_already_take_no_rounds(spark, monkeypatch):
+    written, stored = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df, *rest: written.append(df) or stored(df, *rest))
+    edges = [(hub, hub + i) for hub in (10, 50) for i in range(1, 9)]
+    got = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert {r["node"]: r["component"] for r in got.collect()} == component_of(edges)
+    assert len(written) == 1
+
+
 def groups_by_brute_force(texts):
     sets = []
     for text in texts:
